@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES
-from shiftlake.operators import screening
+from shiftlake.operators import screening, tracking
 from shiftlake.operators.stats import shift_rows
 from shiftlake.plans.statistics import ShiftStatistics
 from shiftlake.sources.tables import Archive
@@ -105,3 +105,54 @@ def family_exclusions(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- deposition tracking --------------------------------------------------------
+def released_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Accession numbers of released entries."""
+    return tracking.released_ids(Archive(spark, root).entrylog)
+
+
+def deposition_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The deposition-to-accession table."""
+    return tracking.deposition_ids(Archive(spark, root).entrylog)
+
+
+def withdrawn_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Obsolete and withdrawn entries with their leaving date."""
+    return tracking.withdrawn_ids(Archive(spark, root).entrylog)
+
+
+def queue_on_hold(spark: SparkSession, root: str) -> DataFrame:
+    """Held depositions with an initial-deposit event."""
+    a = Archive(spark, root)
+    return tracking.queue_on_hold(a.entrylog, a.logtable)
+
+
+def queue_in_process(spark: SparkSession, root: str) -> DataFrame:
+    """Depositions still being processed."""
+    a = Archive(spark, root)
+    return tracking.queue_in_process(a.entrylog, a.logtable)
+
+
+def queue_last_returned(spark: SparkSession, root: str) -> DataFrame:
+    """Returned depositions with their latest return date."""
+    a = Archive(spark, root)
+    return tracking.queue_last_returned(a.entrylog, a.logtable)
+
+
+def processing_queue(spark: SparkSession, root: str) -> DataFrame:
+    """The unlabelled processing queue."""
+    a = Archive(spark, root)
+    return tracking.processing_queue(a.entrylog, a.logtable)
+
+
+def queue_report(spark: SparkSession, root: str) -> DataFrame:
+    """The public processing-queue table."""
+    a = Archive(spark, root)
+    return tracking.queue_report(a.entrylog, a.logtable)
+
+
+def pdb_links(spark: SparkSession, root: str) -> DataFrame:
+    """Released entries paired with their structure-database codes."""
+    return tracking.pdb_links(Archive(spark, root).entrylog)
