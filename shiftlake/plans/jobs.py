@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES
-from shiftlake.operators import screening, tracking
+from shiftlake.operators import cleanup, screening, tracking
+from shiftlake.sources import config
 from shiftlake.operators.stats import shift_rows
 from shiftlake.plans.statistics import ShiftStatistics
 from shiftlake.sources.tables import Archive
@@ -156,3 +157,44 @@ def queue_report(spark: SparkSession, root: str) -> DataFrame:
 def pdb_links(spark: SparkSession, root: str) -> DataFrame:
     """Released entries paired with their structure-database codes."""
     return tracking.pdb_links(Archive(spark, root).entrylog)
+
+
+# -- cleanup --------------------------------------------------------------------
+def alias_map_load(spark: SparkSession, root: str) -> DataFrame:
+    """The software, task and vendor maps as flat alias rows."""
+    return config.alias_map_load(Archive(spark, root).config_file)
+
+
+def software_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Software names replaced by their canonical spelling."""
+    a = Archive(spark, root)
+    aliases = config.alias_rows(a.config_file, config.SOFTWARE_ALIASES, "software")
+    return cleanup.canonical_names(a.software, "Name", aliases)
+
+
+def task_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Free-text software tasks reduced to the canonical task categories."""
+    a = Archive(spark, root)
+    aliases = config.alias_rows(a.config_file, config.TASK_ALIASES, "task")
+    return cleanup.canonical_names(a.task, "Task", aliases)
+
+
+def vendor_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor names set from the software-to-vendor map, then pattern-fixed."""
+    a = Archive(spark, root)
+    return cleanup.vendor_names(a.vendor, a.software, config.vendor_rows(a.config_file))
+
+
+def entry_type_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Missing entry types filled from the accession-number ranges."""
+    return cleanup.entry_type_fill(Archive(spark, root).entry)
+
+
+def entity_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Readable entity names and unwrapped sequences."""
+    return cleanup.entity_name_cleanup(Archive(spark, root).entity)
+
+
+def software_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Entries and saveframes per canonical software package."""
+    return cleanup.software_usage(software_name_cleanup(spark, root))
