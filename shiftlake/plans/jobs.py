@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES
-from shiftlake.operators import cleanup, screening, tracking
-from shiftlake.sources import config
+from shiftlake.operators import cleanup, release, screening, tracking
+from shiftlake.sources import config, files
 from shiftlake.operators.stats import shift_rows
 from shiftlake.plans.statistics import ShiftStatistics
 from shiftlake.sources.tables import Archive
@@ -198,3 +198,45 @@ def entity_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
 def software_usage_report(spark: SparkSession, root: str) -> DataFrame:
     """Entries and saveframes per canonical software package."""
     return cleanup.software_usage(software_name_cleanup(spark, root))
+
+
+# -- release gating ---------------------------------------------------------------
+def released_components(spark: SparkSession, root: str) -> DataFrame:
+    """Component ids that may be published."""
+    return release.released_components(Archive(spark, root).chem_comp)
+
+
+def component_release(spark: SparkSession, root: str) -> DataFrame:
+    """Public copy of the component dictionary."""
+    return release.component_release(Archive(spark, root).chem_comp)
+
+
+def component_bond_release(spark: SparkSession, root: str) -> DataFrame:
+    """Public copy of component bonds."""
+    a = Archive(spark, root)
+    return release.component_children_release(a.chem_comp_bond, a.chem_comp)
+
+
+def entity_release(spark: SparkSession, root: str) -> DataFrame:
+    """Public entity rows of released non-polymer components."""
+    a = Archive(spark, root)
+    return release.entity_release(a.entity, a.chem_comp).select(
+        "Sf_ID", "Entry_ID", "Name", "Nonpolymer_comp_ID", "Paramagnetic"
+    )
+
+
+def entry_file_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Entry files of the archive drop with their id, archive and naming problem."""
+    return files.classify_paths(Archive(spark, root).entry_file)
+
+
+def release_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Entry files that may be loaded."""
+    a = Archive(spark, root)
+    return release.release_gate(files.classify_paths(a.entry_file), tracking.released_ids(a.entrylog))
+
+
+def release_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Files that are not released and released ids without a file."""
+    a = Archive(spark, root)
+    return release.release_reconciliation(files.classify_paths(a.entry_file), tracking.released_ids(a.entrylog))
