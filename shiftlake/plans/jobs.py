@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES
-from shiftlake.operators import cleanup, release, screening, tracking
+from shiftlake.operators import audit, cleanup, release, screening, tracking
 from shiftlake.sources import config, files
 from shiftlake.operators.stats import shift_rows
 from shiftlake.plans.statistics import ShiftStatistics
@@ -240,3 +240,45 @@ def release_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Files that are not released and released ids without a file."""
     a = Archive(spark, root)
     return release.release_reconciliation(files.classify_paths(a.entry_file), tracking.released_ids(a.entrylog))
+
+
+# -- audits and profiles ----------------------------------------------------------
+def shift_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per entry: missing, padded and malformed shift values."""
+    return audit.shift_value_audit(Archive(spark, root).atom_chem_shift)
+
+
+def duplicate_shift_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Shift rows that occur more than once."""
+    return audit.duplicate_shift_rows(Archive(spark, root).atom_chem_shift)
+
+
+def entry_shift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per entry: rows by residue family and whether each family's screens exclude it."""
+    return audit.entry_shift_summary(Archive(spark, root).atom_chem_shift, family_exclusions(spark, root))
+
+
+def hot_entry_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per entry: rows, share of the table and rank by size."""
+    return audit.hot_entry_profile(Archive(spark, root).atom_chem_shift)
+
+
+def approx_shift_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile shifts per residue and atom."""
+    return audit.approx_shift_quantiles(Archive(spark, root).atom_chem_shift)
+
+
+def approx_entries_per_group(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of entries contributing to each residue-atom group."""
+    return audit.approx_entries_per_group(Archive(spark, root).atom_chem_shift)
+
+
+def iterative_sigma_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Amino-acid statistics after repeating the 8σ entry screen to a fixed point."""
+    stats, rounds = audit.iterative_sigma_screen(Archive(spark, root).atom_chem_shift)
+    return stats.withColumn("rounds", F.lit(rounds).cast("int"))
+
+
+def entry_reference_offset(spark: SparkSession, root: str) -> DataFrame:
+    """Per entry: median carbon-shift deviation from the archive means."""
+    return audit.entry_reference_offset(Archive(spark, root).atom_chem_shift)

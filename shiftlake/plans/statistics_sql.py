@@ -175,3 +175,16 @@ SIGMA_SCREEN_SQL = " UNION ALL ".join(
 FAMILY_EXCLUSIONS_SQL = " UNION ALL ".join(
     f"SELECT DISTINCT '{f}' AS family, entry_id FROM ({_excluded(f, res)}) e_{f}" for f, res in _FAMILIES.items()
 )
+
+ENTRY_SHIFT_SUMMARY_SQL = f"""
+WITH x AS ({FAMILY_EXCLUSIONS_SQL})
+SELECT Entry_ID AS entry_id,
+       count(*) FILTER (WHERE Comp_ID IN {_in(RNA_RESIDUES)}) AS rna,
+       count(*) FILTER (WHERE Comp_ID IN {_in(DNA_RESIDUES)}) AS dna,
+       count(*) FILTER (WHERE Comp_ID IN {_in(AMINO_ACIDS)}) AS aa,
+       count(*) FILTER (WHERE Comp_ID IS NOT NULL AND Comp_ID NOT IN {_in(STANDARD_RESIDUES)}) AS other,
+       Entry_ID IN (SELECT entry_id FROM x WHERE family = 'rna') AS excluded_rna,
+       Entry_ID IN (SELECT entry_id FROM x WHERE family = 'dna') AS excluded_dna,
+       Entry_ID IN (SELECT entry_id FROM x WHERE family = 'aa') AS excluded_aa
+FROM atom_chem_shift GROUP BY Entry_ID
+"""
