@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES
-from shiftlake.operators import audit, cleanup, release, screening, tracking
+from shiftlake.operators import audit, cleanup, release, screening, sequences, tracking
+from shiftlake.operators.joins import sized
 from shiftlake.sources import config, files
 from shiftlake.operators.stats import shift_rows
 from shiftlake.plans.statistics import ShiftStatistics
 from shiftlake.sources.tables import Archive
+from shiftlake.session import new_run_folder
 
 
 def shift_statistics(spark: SparkSession, root: str) -> ShiftStatistics:
@@ -282,3 +284,20 @@ def iterative_sigma_screen(spark: SparkSession, root: str) -> DataFrame:
 def entry_reference_offset(spark: SparkSession, root: str) -> DataFrame:
     """Per entry: median carbon-shift deviation from the archive means."""
     return audit.entry_reference_offset(Archive(spark, root).atom_chem_shift)
+
+
+# -- sequences --------------------------------------------------------------------
+def fasta_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Sequence records of the per-entry FASTA files."""
+    return sequences.fasta_scan(Archive(spark, root).entry_file)
+
+
+def sequence_length_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Sequence records long enough to be informative."""
+    return sequences.sequence_length_filter(fasta_scan(spark, root))
+
+
+def sequence_libraries(spark: SparkSession, root: str) -> DataFrame:
+    """Write the protein, DNA and RNA libraries; report the written records."""
+    records = sized(sequence_length_filter(spark, root)).df
+    return sequences.write_libraries(records, new_run_folder(spark, "sequence_libraries"))
