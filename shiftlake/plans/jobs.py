@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES
-from shiftlake.operators import audit, cleanup, release, screening, sequences, tracking
+from shiftlake.operators import audit, cleanup, release, screening, sequences, snapshot, tracking
 from shiftlake.operators.joins import sized
 from shiftlake.sources import config, files
 from shiftlake.operators.stats import shift_rows
-from shiftlake.plans.statistics import ShiftStatistics
-from shiftlake.sources.tables import Archive
+from shiftlake.plans.statistics import ShiftStatistics, export_statistics
+from shiftlake.sources.tables import ARCHIVE_TABLES, CENSUS_TABLES, Archive
 from shiftlake.session import new_run_folder
 
 
@@ -301,3 +301,55 @@ def sequence_libraries(spark: SparkSession, root: str) -> DataFrame:
     """Write the protein, DNA and RNA libraries; report the written records."""
     records = sized(sequence_length_filter(spark, root)).df
     return sequences.write_libraries(records, new_run_folder(spark, "sequence_libraries"))
+
+
+# -- tables, exports and snapshots -------------------------------------------------
+def stats_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seven published statistics tables as CSV files; report their rows."""
+    return export_statistics(shift_statistics(spark, root), new_run_folder(spark, "stats_export"))
+
+
+def table_census(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and column order of every archive and tracking table."""
+    a = Archive(spark, root)
+    return snapshot.table_census(spark, {name: a.table(name) for name in CENSUS_TABLES})
+
+
+def surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive ids for entity rows ordered by entry and saveframe."""
+    entity = Archive(spark, root).entity.select("Sf_ID", "Entry_ID")
+    order = [F.asc_nulls_last("Entry_ID"), F.asc_nulls_last("Sf_ID")]
+    return snapshot.surrogate_ids(entity, order, "seq").select("Sf_ID", "seq")
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the software table as CSV (nothing when empty); report the rows."""
+    rows = snapshot.csv_export(Archive(spark, root).software, f"{new_run_folder(spark, 'csv_export')}/software.csv")
+    return spark.createDataFrame([(rows,)], "rows bigint")
+
+
+def _archive_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    a = Archive(spark, root)
+    return {name: a.table(name) for name in ARCHIVE_TABLES}
+
+
+def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export every archive table plus a manifest to a new snapshot version."""
+    _folder, report = snapshot.snapshot_export(spark, _archive_tables(spark, root), new_run_folder(spark, "snapshot"))
+    return report
+
+
+def snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Export the archive, then restore the snapshot into a new table store version."""
+    tables = {name: Archive(spark, root).table(name) for name in ("atom_chem_shift", "entry", "software")}
+    folder, _report = snapshot.snapshot_export(spark, tables, new_run_folder(spark, "snapshot"))
+    return snapshot.snapshot_restore(spark, folder, new_run_folder(spark, "restored"))
+
+
+def table_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a stored table's rows with the rows of a CSV export of it."""
+    software = Archive(spark, root).software
+    path = f"{new_run_folder(spark, 'table_reload')}/software.csv"
+    snapshot.csv_export(software, path)
+    rows = snapshot.table_reload(spark, path, software.schema, new_run_folder(spark, "tables"), "software")
+    return spark.createDataFrame([(rows,)], "rows bigint")

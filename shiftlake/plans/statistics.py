@@ -125,3 +125,21 @@ class ShiftStatistics:
 def ordered(stats: DataFrame) -> DataFrame:
     """Published order: residue then atom, ascending, nulls last."""
     return stats.orderBy(F.asc_nulls_last("comp_id"), F.asc_nulls_last("atom_id"))
+
+
+def export_statistics(st: ShiftStatistics, folder: str, files=None) -> DataFrame:
+    """Write the published products as headed CSV files under ``folder``.
+
+    Each product is small (one row per residue-atom group), so it is
+    gathered into one sorted part file: ``<folder>/<name>/part-*.csv``.
+    Returns (file, rows).
+    """
+    from shiftlake.functions.constants import STATS_FILES
+    from shiftlake.sources.csv import write_csv
+
+    report = []
+    for product, file_name in files or STATS_FILES:
+        df = ordered(st.product(product)).coalesce(1)
+        write_csv(df, f"{folder.rstrip('/')}/{file_name}")
+        report.append((file_name, df.sparkSession.read.option("header", "true").csv(f"{folder.rstrip('/')}/{file_name}").count()))
+    return st.shifts.sparkSession.createDataFrame(report, "file string, rows bigint")
