@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES
-from shiftlake.operators import audit, cleanup, release, screening, sequences, snapshot, tracking
+from shiftlake.operators import audit, cleanup, ingest, release, screening, sequences, snapshot, tracking
 from shiftlake.operators.joins import sized
 from shiftlake.sources import config, files
 from shiftlake.operators.stats import shift_rows
@@ -353,3 +353,28 @@ def table_reload(spark: SparkSession, root: str) -> DataFrame:
     snapshot.csv_export(software, path)
     rows = snapshot.table_reload(spark, path, software.schema, new_run_folder(spark, "tables"), "software")
     return spark.createDataFrame([(rows,)], "rows bigint")
+
+
+# -- entry-file ingest ----------------------------------------------------------------
+def gated_files(spark: SparkSession, root: str) -> DataFrame:
+    """Entry files that may be loaded (released macromolecules, all metabolomics)."""
+    a = Archive(spark, root)
+    return release.release_gate(files.classify_paths(a.entry_file), tracking.released_ids(a.entrylog))
+
+
+def parsed_entry_files(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed long table of the gated files, materialised once (parsing runs Python)."""
+    contents = Archive(spark, root).entry_file.select("path", "content")
+    return sized(ingest.parse_files(gated_files(spark, root), contents)).df
+
+
+def star_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Released entry files as one long table of tag values; malformed files give no rows."""
+    parsed = parsed_entry_files(spark, root)
+    broken = parsed.where(F.col("error").isNotNull()).select("path", F.lit(None).cast("string").alias("entry_id"))
+    return ingest.accepted_values(parsed, broken.withColumn("reason", F.lit("syntax")))
+
+
+def private_table_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Values per entry and category after the private categories are removed."""
+    return ingest.values_per_category(ingest.purge_private(star_ingest(spark, root)))
