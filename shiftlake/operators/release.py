@@ -158,3 +158,9 @@ SELECT entry_id, 'not released' AS problem FROM f WHERE entry_id NOT IN (SELECT
 UNION ALL
 SELECT entry_id, 'no file' FROM r WHERE entry_id NOT IN (SELECT entry_id FROM f)
 """
+
+ENTRY_FILE_STREAM_INGEST_SQL = f"""
+SELECT d.archive, d.problem, count(*) AS files, sum(f.length) AS bytes
+FROM ({ENTRY_FILE_DISCOVERY_SQL}) d JOIN entry_file f USING (path)
+GROUP BY d.archive, d.problem
+"""

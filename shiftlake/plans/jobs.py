@@ -15,9 +15,11 @@ from shiftlake.operators import audit, cleanup, ingest, release, screening, sequ
 from shiftlake.operators.joins import sized
 from shiftlake.sources import config, files
 from shiftlake.operators.stats import shift_rows
+from shiftlake.plans import refresh
 from shiftlake.plans.statistics import ShiftStatistics, export_statistics
 from shiftlake.sources.tables import ARCHIVE_TABLES, CENSUS_TABLES, Archive
 from shiftlake.session import new_run_folder
+from shiftlake.streaming import stream
 
 
 def shift_statistics(spark: SparkSession, root: str) -> ShiftStatistics:
@@ -378,3 +380,32 @@ def star_ingest(spark: SparkSession, root: str) -> DataFrame:
 def private_table_purge(spark: SparkSession, root: str) -> DataFrame:
     """Values per entry and category after the private categories are removed."""
     return ingest.values_per_category(ingest.purge_private(star_ingest(spark, root)))
+
+
+# -- pipelines ------------------------------------------------------------------------
+def archive_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleanup applied and published as one new version of the tables."""
+    return refresh.archive_cleanup(spark, root, new_run_folder(spark, "cleaned"))
+
+
+def entry_replace_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The shift table with re-deposited entries replaced by the drop's rows and new entries added."""
+    current = Archive(spark, root).atom_chem_shift
+    drop = refresh.drop_shift_rows(star_ingest(spark, root), current.columns)
+    return refresh.entry_replace_merge(current, drop)
+
+
+# -- streaming ------------------------------------------------------------------------
+def streaming_shift_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Running residue-atom shift statistics over the shift table read as a stream."""
+    return stream.streaming_shift_stats(spark, root)
+
+
+def entry_file_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving entry files counted by archive and naming problem."""
+    return stream.entry_file_stream_ingest(spark, root)
+
+
+def status_history_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest tracking status per deposition from the status-history stream."""
+    return stream.status_history_latest(spark, root)
