@@ -131,3 +131,56 @@ def entry_replace_merge(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     incoming = sized(new_rows.select(F.col("Entry_ID").alias("_e")).distinct())
     kept = current.join(incoming.side(), F.col("Entry_ID") == F.col("_e"), "left_anti")
     return kept.unionByName(new_rows.select(*current.columns))
+
+
+STAGES = ("dictionary", "components", "archives", "web", "statistics", "export")
+
+
+def archive_refresh(spark: SparkSession, root: str, config_folder: str, out: str, stages=STAGES) -> DataFrame:
+    """Run the selected refresh stages in order and report (stage, table, rows).
+
+    ``root`` holds the archive and tracking tables, ``config_folder`` the
+    configuration files (``dict/dict.columns.csv``, ``lookup/*.csv``; alias
+    maps are read from the config table). Every stage publishes its tables
+    as a new version under ``out``.
+    """
+    from shiftlake.plans.statistics import ShiftStatistics, export_statistics
+    from shiftlake.sources.lookups import LookupLoad, lookup_tables_load
+
+    a = Archive(spark, root)
+    unknown = set(stages) - set(STAGES)
+    if unknown:
+        raise ValueError(f"unknown stages: {sorted(unknown)}")
+    report: list[tuple] = []
+
+    def add(stage: str, df: DataFrame) -> None:
+        report.extend((stage, r[0], r[1]) for r in df.select(df.columns[0], "rows").collect())
+
+    dictionary = ingest.load_dictionary(spark, f"{config_folder}/dict/dict.columns.csv")
+    if "dictionary" in stages:
+        add("dictionary", publish_version(spark, {"dict.columns": dictionary}, f"{out}/dictionary")[1])
+    if "components" in stages:
+        components = {
+            "chem_comp": release.component_release(a.chem_comp),
+            "chem_comp_bond": release.component_children_release(a.chem_comp_bond, a.chem_comp),
+        }
+        add("components", publish_version(spark, components, f"{out}/components")[1])
+    if "archives" in stages:
+        add("archives", archive_load(spark, a.entry_file, a.entrylog, dictionary, f"{out}/archives"))
+        add("archives", archive_cleanup(spark, root, f"{out}/cleaned"))
+    if "web" in stages:
+        web = {
+            "web.procque": tracking.queue_report(a.entrylog, a.logtable),
+            "web.dep2accno": tracking.deposition_ids(a.entrylog),
+            "web.pdb_link": tracking.pdb_links(a.entrylog).withColumnRenamed("entry_id", "bmrb_id"),
+        }
+        add("web", publish_version(spark, web, f"{out}/web")[1])
+        add("web", lookup_tables_load(LookupLoad(spark, f"{config_folder}/lookup"), f"{out}/lookups"))
+    if "statistics" in stages:
+        st = ShiftStatistics(a.atom_chem_shift, a.chem_comp, a.chem_comp_bond, a.entity)
+        add("statistics", export_statistics(st, f"{out}/statistics"))
+    if "export" in stages:
+        tables = {name: a.table(name) for name in ("atom_chem_shift", "entry", "chem_comp", "chem_comp_bond", "entity", "software", "vendor", "task")}
+        _folder, rep = snapshot.snapshot_export(spark, tables, f"{out}/snapshot")
+        add("export", rep)
+    return spark.createDataFrame(report, "stage string, table string, rows bigint")
