@@ -10,6 +10,7 @@ join is a regular shuffle join, where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,35 @@ class Sized:
         return F.broadcast(self.df) if self.small else self.df
 
 
+def materialize(df: DataFrame, partition_by=()) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage (later plans start from the written table) with a
+    single job, and the table survives the loss of the executors that wrote it.
+    ``partition_by`` lays the table out by those columns so readers prune.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions.
+
+    Large inputs come as many files and are left as they are; a small input
+    stored as one unsplittable file would otherwise run every later pass in
+    a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def sized(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Sized:
     """Materialise ``df`` in the shared checkpoint folder and count it."""
     checkpoint_root(df.sparkSession)

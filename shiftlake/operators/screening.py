@@ -114,6 +114,22 @@ def sigma_screen(rows: DataFrame, stats: Sized, sigma: float = EXCLUSION_SIGMA)
     )
 
 
+def screen_entries(rows: DataFrame, stats: Sized, sigma: float = EXCLUSION_SIGMA, rules=()) -> DataFrame:
+    """Entries beyond avg ± sigma·std of their group, or breaking a range rule, in one pass.
+
+    ``rows`` are joined to the (size-checked) group bounds with a left join,
+    so rows of groups without a deviation can still break a range rule.
+    """
+    bounds = sigma_bounds(stats.df, sigma)
+    bounds = F.broadcast(bounds) if stats.small else bounds
+    joined = rows.join(bounds, (rows.comp_id == F.col("b_comp")) & (rows.atom_id == F.col("b_atom")), "left")
+    beyond = F.col("lo").isNotNull() & ((F.col("val") < F.col("lo")) | (F.col("val") > F.col("hi")))
+    if rules:
+        broken = reduce(lambda a, b: a | b, [_rule_violation(r) for r in rules])
+        beyond = beyond | (F.col("comp_id").isin(list(AMINO_ACIDS)) & F.col("val").isNotNull() & broken)
+    return joined.where(beyond).select("entry_id").distinct()
+
+
 def drop_entries(rows: DataFrame, excluded: Sized) -> DataFrame:
     """Remove all rows of the listed entries (``NOT IN`` semantics).
 

@@ -14,13 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.functions.constants import FAMILIES, pseudo_atoms_for
+from shiftlake.functions.constants import FAMILIES, RANGE_RULES, pseudo_atoms_for
 from shiftlake.operators.joins import Sized
 from shiftlake.operators.screening import (
     checked_ids,
     drop_entries,
     global_exclusions,
-    range_rule_screen,
+    screen_entries,
     sigma_screen,
 )
 from shiftlake.operators.stats import (
@@ -54,6 +54,7 @@ class ShiftStatistics:
 
     # -- inputs -----------------------------------------------------------
     def rows(self, family: str) -> DataFrame:
+        """Parsed rows of one family; the family filter is pushed into the scan."""
         return shift_rows(self.shifts, FAMILIES[family])
 
     def rules(self, family: str):
@@ -76,14 +77,13 @@ class ShiftStatistics:
         return sigma_screen(self.rows(family), self.raw_stats(family))
 
     def family_exclusion_ids(self, family: str) -> DataFrame:
-        """Global list + the family's 8σ list (+ range rules for amino acids)."""
-        parts = [self.global_excluded, self.sigma_excluded(family)]
-        if family == "aa":
-            parts.append(range_rule_screen(self.rows("aa")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+        """Global list + the family's 8σ list (+ range rules for amino acids).
+
+        The sigma and range screens share one pass over the family's rows.
+        """
+        rules = RANGE_RULES if family == "aa" else ()
+        screened = screen_entries(self.rows(family), self.raw_stats(family), rules=rules)
+        return self.global_excluded.unionByName(screened).distinct()
 
     def excluded(self, family: str) -> Sized:
         if family not in self._excluded:
