@@ -114,11 +114,20 @@ def sigma_screen(rows: DataFrame, stats: Sized, sigma: float = EXCLUSION_SIGMA)
     )
 
 
-def screen_entries(rows: DataFrame, stats: Sized, sigma: float = EXCLUSION_SIGMA, rules=()) -> DataFrame:
+def screen_entries(
+    rows: DataFrame,
+    stats: Sized,
+    sigma: float = EXCLUSION_SIGMA,
+    rules=(),
+    by_family: bool = False,
+) -> DataFrame:
     """Entries beyond avg ± sigma·std of their group, or breaking a range rule, in one pass.
 
     ``rows`` are joined to the (size-checked) group bounds with a left join,
     so rows of groups without a deviation can still break a range rule.
+    With ``by_family`` the rows may span several residue families and the
+    result is (family, entry_id): families are disjoint sets of residues and
+    groups are per residue, so one pass screens every family separately.
     """
     bounds = sigma_bounds(stats.df, sigma)
     bounds = F.broadcast(bounds) if stats.small else bounds
@@ -127,7 +136,14 @@ def screen_entries(rows: DataFrame, stats: Sized, sigma: float = EXCLUSION_SIGMA
     if rules:
         broken = reduce(lambda a, b: a | b, [_rule_violation(r) for r in rules])
         beyond = beyond | (F.col("comp_id").isin(list(AMINO_ACIDS)) & F.col("val").isNotNull() & broken)
-    return joined.where(beyond).select("entry_id").distinct()
+    keys = [family_of(F.col("comp_id")).alias("family"), "entry_id"] if by_family else ["entry_id"]
+    return joined.where(beyond).select(*keys).distinct()
+
+
+def for_every_family(ids: DataFrame, families=tuple(FAMILIES)) -> DataFrame:
+    """(family, entry_id): each listed entry once per family, without a join."""
+    names = F.array(*[F.lit(f) for f in families])
+    return ids.select(F.explode(names).alias("family"), "entry_id")
 
 
 def drop_entries(rows: DataFrame, excluded: Sized) -> DataFrame:

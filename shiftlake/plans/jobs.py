@@ -94,22 +94,12 @@ def range_rule_screen(spark: SparkSession, root: str) -> DataFrame:
 
 def sigma_screen(spark: SparkSession, root: str) -> DataFrame:
     """(family, entry_id) of entries beyond 8σ of a group, for all families."""
-    st = shift_statistics(spark, root)
-    parts = [st.sigma_excluded(f).select(F.lit(f).alias("family"), "entry_id") for f in FAMILIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return shift_statistics(spark, root).sigma_excluded_by_family()
 
 
 def family_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """(family, entry_id): the complete exclusion list of each family."""
-    st = shift_statistics(spark, root)
-    parts = [st.excluded(f).df.select(F.lit(f).alias("family"), "entry_id") for f in FAMILIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return shift_statistics(spark, root).exclusions_by_family()
 
 
 # -- deposition tracking --------------------------------------------------------

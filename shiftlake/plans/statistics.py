@@ -14,11 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.functions.constants import FAMILIES, RANGE_RULES, pseudo_atoms_for
+from shiftlake.functions.constants import FAMILIES, RANGE_RULES, STANDARD_RESIDUES, pseudo_atoms_for
 from shiftlake.operators.joins import Sized
 from shiftlake.operators.screening import (
     checked_ids,
     drop_entries,
+    for_every_family,
     global_exclusions,
     screen_entries,
     sigma_screen,
@@ -90,6 +91,33 @@ class ShiftStatistics:
             self._excluded[family] = checked_ids(self.family_exclusion_ids(family))
         return self._excluded[family]
 
+    # -- every family at once ---------------------------------------------
+    @cached_property
+    def standard_raw_stats(self) -> Sized:
+        """Unfiltered, uncollapsed statistics of all standard residues in one pass.
+
+        Families are disjoint sets of residues and groups are per residue, so
+        each group's figures equal those of its own family's statistics.
+        """
+        return checked_stats(shift_rows(self.shifts, STANDARD_RESIDUES))
+
+    def sigma_excluded_by_family(self) -> DataFrame:
+        """(family, entry_id) of the 8σ screen of every family: two passes in all."""
+        rows = shift_rows(self.shifts, STANDARD_RESIDUES)
+        screened = screen_entries(rows, self.standard_raw_stats, by_family=True)
+        return screened.where(F.col("entry_id").isNotNull())
+
+    def exclusions_by_family(self) -> DataFrame:
+        """(family, entry_id): the complete exclusion list of every family.
+
+        The global list applies to every family; the 8σ screen of each family
+        and the amino-acid range rules share one pass over the shift table.
+        """
+        rows = shift_rows(self.shifts, STANDARD_RESIDUES)
+        screened = screen_entries(rows, self.standard_raw_stats, rules=RANGE_RULES, by_family=True)
+        listed = for_every_family(self.global_excluded).unionByName(screened)
+        return listed.where(F.col("entry_id").isNotNull()).distinct()
+
     def screened_rows(self, family: str) -> DataFrame:
         return drop_entries(self.rows(family), self.excluded(family))
 
