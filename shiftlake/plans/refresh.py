@@ -144,7 +144,7 @@ def archive_refresh(spark: SparkSession, root: str, config_folder: str, out: str
     maps are read from the config table). Every stage publishes its tables
     as a new version under ``out``.
     """
-    from shiftlake.plans.statistics import ShiftStatistics, export_statistics
+    from shiftlake.plans.statistics import ShiftStatistics, export_published, publish_statistics
     from shiftlake.sources.lookups import LookupLoad, lookup_tables_load
 
     a = Archive(spark, root)
@@ -178,7 +178,9 @@ def archive_refresh(spark: SparkSession, root: str, config_folder: str, out: str
         add("web", lookup_tables_load(LookupLoad(spark, f"{config_folder}/lookup"), f"{out}/lookups"))
     if "statistics" in stages:
         st = ShiftStatistics(a.atom_chem_shift, a.chem_comp, a.chem_comp_bond, a.entity)
-        add("statistics", export_statistics(st, f"{out}/statistics"))
+        version, published = publish_statistics(st, f"{out}/web_statistics")
+        add("statistics", published)
+        add("statistics", export_published(spark, version, f"{out}/statistics"))
     if "export" in stages:
         tables = {name: a.table(name) for name in ("atom_chem_shift", "entry", "chem_comp", "chem_comp_bond", "entity", "software", "vendor", "task")}
         _folder, rep = snapshot.snapshot_export(spark, tables, f"{out}/snapshot")

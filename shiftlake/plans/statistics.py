@@ -35,6 +35,17 @@ from shiftlake.operators.stats import (
 # Families whose published tables collapse pseudo-atoms.
 COLLAPSED = {"rna": False, "dna": True, "aa": True}
 
+# The web table each published statistics product is served from.
+WEB_TABLES = (
+    ("stats_rna_full", "web.cs_stat_rna_full"),
+    ("stats_rna_filtered", "web.cs_stat_rna_filt"),
+    ("stats_dna_full", "web.cs_stat_dna_full"),
+    ("stats_dna_filtered", "web.cs_stat_dna_filt"),
+    ("stats_aa_full", "web.cs_stat_aa_full"),
+    ("stats_aa_filtered", "web.cs_stat_aa_filt"),
+    ("stats_nonstandard", "web.cs_stat_others"),
+)
+
 
 class ShiftStatistics:
     """Statistics products over one archive's shift, component and entity tables."""
@@ -158,16 +169,49 @@ def ordered(stats: DataFrame) -> DataFrame:
 def export_statistics(st: ShiftStatistics, folder: str, files=None) -> DataFrame:
     """Write the published products as headed CSV files under ``folder``.
 
-    Each product is small (one row per residue-atom group), so it is
-    gathered into one sorted part file: ``<folder>/<name>/part-*.csv``.
     Returns (file, rows).
     """
     from shiftlake.functions.constants import STATS_FILES
+
+    return write_statistics_csv({name: ordered(st.product(product)) for product, name in files or STATS_FILES}, folder)
+
+
+def write_statistics_csv(products: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write each (file name → statistics table) as a headed, sorted CSV file.
+
+    Each product is small (one row per residue-atom group), so it is
+    gathered into one part file: ``<folder>/<name>/part-*.csv``. Returns
+    (file, rows) as read back from the written files.
+    """
     from shiftlake.sources.csv import write_csv
 
     report = []
-    for product, file_name in files or STATS_FILES:
-        df = ordered(st.product(product)).coalesce(1)
-        write_csv(df, f"{folder.rstrip('/')}/{file_name}")
-        report.append((file_name, df.sparkSession.read.option("header", "true").csv(f"{folder.rstrip('/')}/{file_name}").count()))
-    return st.shifts.sparkSession.createDataFrame(report, "file string, rows bigint")
+    for file_name, df in products.items():
+        path = f"{folder.rstrip('/')}/{file_name}"
+        write_csv(ordered(df).coalesce(1), path)
+        report.append((file_name, df.sparkSession.read.option("header", "true").csv(path).count()))
+    spark = next(iter(products.values())).sparkSession
+    return spark.createDataFrame(report, "file string, rows bigint")
+
+
+def publish_statistics(st: ShiftStatistics, store: str) -> tuple[str, DataFrame]:
+    """Publish the seven products as web tables in one new version of ``store``.
+
+    All seven tables are written under one version folder and its manifest
+    is written last, so readers see either the complete new set or the
+    previous one. Each table holds one row per residue-atom group, so it is
+    stored as one sorted file. Returns (version folder, report of table and rows).
+    """
+    from shiftlake.plans.refresh import publish_version
+
+    tables = {table: ordered(st.product(product)).coalesce(1) for product, table in WEB_TABLES}
+    return publish_version(st.shifts.sparkSession, tables, store)
+
+
+def export_published(spark, version: str, folder: str) -> DataFrame:
+    """CSV files of a published statistics version, read from its stored tables."""
+    from shiftlake.functions.constants import STATS_FILES
+
+    table_of = dict(WEB_TABLES)
+    products = {name: spark.read.parquet(f"{version}/{table_of[product]}") for product, name in STATS_FILES}
+    return write_statistics_csv(products, folder)

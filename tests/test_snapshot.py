@@ -90,3 +90,18 @@ def test_stats_export_files_read_back(spark, sf001):
     report = {r.file: r.rows for r in jobs.stats_export(spark, sf001).collect()}
     assert set(report) == {"rna_full.csv", "rna_filt.csv", "dna_full.csv", "dna_filt.csv", "aa_full.csv", "aa_filt.csv", "others.csv"}
     assert report["aa_full.csv"] == jobs.stats_aa_full(spark, sf001).count()
+
+
+def test_published_web_statistics_read_back(spark, sf0001):
+    from shiftlake.plans.statistics import WEB_TABLES, publish_statistics
+
+    st = jobs.shift_statistics(spark, sf0001)
+    version, report = publish_statistics(st, _fresh())
+    counts = {r.table: r.rows for r in report.collect()}
+    assert set(counts) == {table for _, table in WEB_TABLES}
+    assert snapshot.read_manifest(spark, version)["tables"]
+    stored = spark.read.parquet(f"{version}/web.cs_stat_aa_filt")
+    assert rows_of(stored.collect()) == rows_of(jobs.stats_aa_filtered(spark, sf0001).collect())
+    assert [tuple(r) for r in stored.select("comp_id", "atom_id").collect()] == sorted(
+        tuple(r) for r in stored.select("comp_id", "atom_id").collect()
+    )
