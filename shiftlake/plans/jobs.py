@@ -73,6 +73,11 @@ def stats_aa_validator(spark: SparkSession, root: str) -> DataFrame:
     return shift_statistics(spark, root).validator("aa")
 
 
+def stats_entry_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Per family, published group and entry: values added, share, outliers, kept."""
+    return shift_statistics(spark, root).entry_contributions()
+
+
 # -- screens --------------------------------------------------------------------
 def aromatic_entries(spark: SparkSession, root: str) -> DataFrame:
     """Entries declaring an aromatic ligand component."""

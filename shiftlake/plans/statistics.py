@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES, RANGE_RULES, STANDARD_RESIDUES, pseudo_atoms_for
-from shiftlake.operators.joins import Sized
+from shiftlake.operators.joins import Sized, materialize, sized
 from shiftlake.operators.screening import (
     checked_ids,
     drop_entries,
+    family_of,
     for_every_family,
     global_exclusions,
     screen_entries,
@@ -30,7 +31,9 @@ from shiftlake.operators.stats import (
     outlier_counts,
     relabel_pseudo_atoms,
     shift_rows,
+    sigma_bounds,
 )
+from shiftlake.functions.constants import OUTLIER_SIGMA
 
 # Families whose published tables collapse pseudo-atoms.
 COLLAPSED = {"rna": False, "dna": True, "aa": True}
@@ -132,6 +135,79 @@ class ShiftStatistics:
     def screened_rows(self, family: str) -> DataFrame:
         return drop_entries(self.rows(family), self.excluded(family))
 
+    # -- per-entry view ------------------------------------------------------
+    def entry_contributions(self) -> DataFrame:
+        """What each entry adds to each published group of the three families.
+
+        One row per (family, comp_id, atom_id, entry_id) where the entry has
+        rows in the group, the group named as published (pseudo-atoms
+        collapsed for DNA and amino acids):
+
+        - ``values``: the entry's non-null values pooled into the group;
+        - ``share``: ``values`` over all values of the group (null when the
+          group has none);
+        - ``outliers``: the entry's values counted in the full product's
+          ``num_outliers`` (beyond avg ± 3·std, probe atom only);
+        - ``kept``: whether the filtered product keeps the entry.
+
+        All families share four passes over the shift table: full statistics,
+        screen baseline, screen, and the per-entry totals. The per-(group, entry) totals
+        are partial aggregations, so a dominant entry is summed map-side.
+        """
+        rules = tuple(r for f in FAMILIES if COLLAPSED[f] for r in self.rules(f))
+        rows = shift_rows(self.shifts, STANDARD_RESIDUES)
+        full = checked_stats(relabel_pseudo_atoms(rows, rules), rules)
+        bounds = None
+        for family in FAMILIES:
+            part = sigma_bounds(full.df.where(F.col("comp_id").isin(list(FAMILIES[family]))), OUTLIER_SIGMA, self.rules(family))
+            bounds = part if bounds is None else bounds.unionByName(part)
+        # One row per (residue, probe atom) listing the groups it is probed for,
+        # so the join keeps one row per shift row. Bounds and totals have at
+        # most one row per group of ``full``, whose size is checked.
+        probes = bounds.groupBy("b_comp", "b_probe").agg(F.collect_list(F.struct("b_atom", "lo", "hi")).alias("groups"))
+        probes = F.broadcast(probes) if full.small else probes
+
+        labelled = relabel_pseudo_atoms(rows.withColumn("raw_atom", F.col("atom_id")), rules)
+        joined = labelled.join(
+            probes, (F.col("comp_id") == F.col("b_comp")) & (F.col("raw_atom") == F.col("b_probe")), "left"
+        )
+        # A row adds its value to its own group and one outlier to every group
+        # whose bounds it falls outside of as that group's probe.
+        own = F.struct(
+            F.col("atom_id").alias("g_atom"),
+            F.col("val").isNotNull().cast("long").alias("v"),
+            F.lit(0).cast("long").alias("o"),
+        )
+        hits = F.filter("groups", lambda g: (F.col("val") < g["lo"]) | (F.col("val") > g["hi"]))
+        charged = F.transform(
+            hits, lambda g: F.struct(g["b_atom"].alias("g_atom"), F.lit(0).cast("long").alias("v"), F.lit(1).cast("long").alias("o"))
+        )
+        records = F.when(F.col("groups").isNull(), F.array(own)).otherwise(F.concat(F.array(own), charged))
+        per_entry = (
+            joined.select(family_of(F.col("comp_id")).alias("family"), "comp_id", "entry_id", F.explode(records).alias("r"))
+            .groupBy("family", "comp_id", F.col("r.g_atom").alias("atom_id"), "entry_id")
+            .agg(F.sum("r.v").alias("values"), F.sum("r.o").alias("outliers"))
+        )
+        per_entry = materialize(per_entry)
+        totals = per_entry.groupBy("family", "comp_id", "atom_id").agg(F.sum("values").alias("_total"))
+        totals = F.broadcast(totals) if full.small else totals
+        excluded = sized(
+            self.exclusions_by_family().select("family", "entry_id", F.lit(True).alias("_excluded"))
+        )
+        out = per_entry.join(totals, ["family", "comp_id", "atom_id"]).join(
+            excluded.side(), ["family", "entry_id"], "left"
+        )
+        return out.select(
+            "family",
+            "comp_id",
+            "atom_id",
+            "entry_id",
+            F.col("values").cast("long").alias("values"),
+            F.when(F.col("_total") > 0, F.col("values") / F.col("_total")).cast("double").alias("share"),
+            F.col("outliers").cast("long").alias("outliers"),
+            F.col("_excluded").isNull().alias("kept"),
+        )
+
     # -- products -----------------------------------------------------------
     def full(self, family: str) -> DataFrame:
         """All entries; pseudo-atoms collapsed where published so; outliers."""

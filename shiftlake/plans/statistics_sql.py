@@ -188,3 +188,41 @@ SELECT Entry_ID AS entry_id,
        Entry_ID IN (SELECT entry_id FROM x WHERE family = 'aa') AS excluded_aa
 FROM atom_chem_shift GROUP BY Entry_ID
 """
+
+
+def _family_case(col: str) -> str:
+    return "CASE " + " ".join(f"WHEN {col} IN {_in(res)} THEN '{f}'" for f, res in _FAMILIES.items()) + " END"
+
+
+def _contributions() -> str:
+    rules = tuple(r for f, res in _FAMILIES.items() if _COLLAPSED[f] for r in pseudo_atoms_for(res))
+    rows = f"SELECT *, {_family_case('comp_id')} AS family FROM ({_rows(STANDARD_RESIDUES)}) s"
+    full = " UNION ALL ".join(f"SELECT '{f}' AS family, * FROM ({_full(f)}) f_{f}" for f in _FAMILIES)
+    probes = " UNION ALL ".join(
+        f"SELECT family, comp_id, atom_id, {_probe(pseudo_atoms_for(res) if _COLLAPSED[f] else ())} AS probe, "
+        f"avg - 3 * std AS lo, avg + 3 * std AS hi FROM fs WHERE family = '{f}' AND std IS NOT NULL"
+        for f, res in _FAMILIES.items()
+    )
+    return f"""
+    WITH r AS ({rows}),
+    fs AS ({full}),
+    b AS ({probes}),
+    v AS (SELECT family, comp_id, {_label(rules)} AS atom_id, entry_id, count(val) AS n FROM r
+          GROUP BY ALL),
+    h AS (SELECT b.family, b.comp_id, b.atom_id, r.entry_id, count(*) AS o FROM r
+          JOIN b ON r.comp_id = b.comp_id AND r.atom_id = b.probe
+          WHERE r.val < b.lo OR r.val > b.hi GROUP BY ALL),
+    vh AS (SELECT coalesce(v.family, h.family) AS family, coalesce(v.comp_id, h.comp_id) AS comp_id,
+                  coalesce(v.atom_id, h.atom_id) AS atom_id, coalesce(v.entry_id, h.entry_id) AS entry_id,
+                  coalesce(v.n, 0) AS n, coalesce(h.o, 0) AS o
+           FROM v FULL OUTER JOIN h ON v.family = h.family AND v.comp_id = h.comp_id
+                AND v.atom_id = h.atom_id AND v.entry_id = h.entry_id),
+    t AS (SELECT family, comp_id, atom_id, sum(n) AS total FROM vh GROUP BY ALL),
+    x AS ({FAMILY_EXCLUSIONS_SQL})
+    SELECT vh.family, vh.comp_id, vh.atom_id, vh.entry_id, CAST(vh.n AS BIGINT) AS "values",
+           CASE WHEN t.total > 0 THEN vh.n / t.total END AS share, CAST(vh.o AS BIGINT) AS outliers,
+           NOT EXISTS (SELECT 1 FROM x WHERE x.family = vh.family AND x.entry_id = vh.entry_id) AS kept
+    FROM vh JOIN t ON vh.family = t.family AND vh.comp_id = t.comp_id AND vh.atom_id = t.atom_id"""
+
+
+STATS_ENTRY_CONTRIBUTIONS_SQL = _contributions()
