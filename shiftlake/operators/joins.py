@@ -15,12 +15,39 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftlake.session import checkpoint_root
 
-# Largest derived side that is broadcast to every executor, in rows. Derived
-# sides here have at most a handful of narrow columns (< 100 bytes a row).
+# Largest derived side that is broadcast to every executor: at most this many
+# rows, and at most this many bytes as estimated from the row count and the
+# schema's column widths.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def _width(dtype: T.DataType) -> int:
+    """Estimated bytes of one value (text and nested values as Spark's planner estimates them)."""
+    if isinstance(dtype, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dtype, (T.ShortType,)):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    if isinstance(dtype, T.StructType):
+        return sum(_width(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, (T.ArrayType, T.MapType)):
+        return 100
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 20
+    return 8
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes of one row: the width of every column plus row overhead."""
+    return 8 + sum(_width(field.dataType) for field in df.schema.fields)
 
 
 @dataclass
@@ -33,7 +60,7 @@ class Sized:
 
     @property
     def small(self) -> bool:
-        return self.rows <= self.limit
+        return self.rows <= self.limit and self.rows * row_bytes(self.df) <= BROADCAST_BYTE_LIMIT
 
     def side(self) -> DataFrame:
         """The DataFrame, with a broadcast hint when its checked size allows it."""
@@ -56,19 +83,6 @@ def materialize(df: DataFrame, partition_by=()) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions.
-
-    Large inputs come as many files and are left as they are; a small input
-    stored as one unsplittable file would otherwise run every later pass in
-    a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def sized(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Sized:
     """Materialise ``df`` in the shared checkpoint folder and count it."""
     checkpoint_root(df.sparkSession)

@@ -137,3 +137,15 @@ def test_median_offsets_odd_and_even(spark):
     # ALA CA mean is 52 and GLY CA mean is 45, so entry 1 deviates by -2, 2, -1
     # (median -1) and entry 2 by -1, 0, 1, 1 (median 0.5).
     assert got == {"1": (3, -1.0), "2": (4, 0.5)}
+
+
+def test_broadcast_check_counts_bytes_as_well_as_rows(spark):
+    from shiftlake.operators.joins import BROADCAST_BYTE_LIMIT, Sized, row_bytes
+
+    narrow = spark.createDataFrame([], "entry_id string")
+    wide = spark.createDataFrame([], ", ".join(f"c{i} string" for i in range(40)))
+    assert Sized(narrow, 1_000_000).small
+    assert not Sized(narrow, 1_000_001).small
+    rows = BROADCAST_BYTE_LIMIT // row_bytes(wide) + 1
+    assert rows < 1_000_000 and not Sized(wide, rows).small
+    assert Sized(wide, rows - 1).small
