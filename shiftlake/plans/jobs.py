@@ -78,6 +78,11 @@ def stats_entry_contributions(spark: SparkSession, root: str) -> DataFrame:
     return shift_statistics(spark, root).entry_contributions()
 
 
+def screening_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per family and published group: values removed by the screens and the shift of mean and deviation."""
+    return shift_statistics(spark, root).screening_impact()
+
+
 # -- screens --------------------------------------------------------------------
 def aromatic_entries(spark: SparkSession, root: str) -> DataFrame:
     """Entries declaring an aromatic ligand component."""

@@ -14,7 +14,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.functions.constants import FAMILIES, RANGE_RULES, STANDARD_RESIDUES, pseudo_atoms_for
+from shiftlake.functions.constants import (
+    FAMILIES,
+    OUTLIER_SIGMA,
+    RANGE_RULES,
+    STANDARD_RESIDUES,
+    STAT_TYPE,
+    pseudo_atoms_for,
+)
 from shiftlake.operators.joins import Sized, materialize, sized
 from shiftlake.operators.screening import (
     checked_ids,
@@ -33,7 +40,6 @@ from shiftlake.operators.stats import (
     shift_rows,
     sigma_bounds,
 )
-from shiftlake.functions.constants import OUTLIER_SIGMA
 
 # Families whose published tables collapse pseudo-atoms.
 COLLAPSED = {"rna": False, "dna": True, "aa": True}
@@ -151,8 +157,9 @@ class ShiftStatistics:
         - ``kept``: whether the filtered product keeps the entry.
 
         All families share four passes over the shift table: full statistics,
-        screen baseline, screen, and the per-entry totals. The per-(group, entry) totals
-        are partial aggregations, so a dominant entry is summed map-side.
+        screen baseline, screen, and the per-entry totals. The per-(group,
+        entry) totals are partial aggregations, so a dominant entry is summed
+        map-side.
         """
         rules = tuple(r for f in FAMILIES if COLLAPSED[f] for r in self.rules(f))
         rows = shift_rows(self.shifts, STANDARD_RESIDUES)
@@ -208,6 +215,41 @@ class ShiftStatistics:
             F.col("_excluded").isNull().alias("kept"),
         )
 
+    def screening_impact(self) -> DataFrame:
+        """What the entry screens change in each published group of the three families.
+
+        One row per (family, comp_id, atom_id) of the full statistics:
+        ``full_count`` and ``filtered_count`` as published (``filtered_count``
+        is 0 when screening removes the whole group), ``removed`` their
+        difference, and ``avg_change`` / ``std_change``, the filtered minus the
+        full rounded mean and deviation (null where either side has none).
+        Four passes over the shift table cover all families: the screen
+        baseline and the screen, then the full and the filtered statistics.
+        """
+        rules = tuple(r for f in FAMILIES if COLLAPSED[f] for r in self.rules(f))
+        rows = shift_rows(self.shifts, STANDARD_RESIDUES)
+        excluded = sized(self.exclusions_by_family())
+        tagged = rows.withColumn("family", family_of(F.col("comp_id")))
+        kept = tagged.where(F.col("entry_id").isNotNull()).join(excluded.side(), ["family", "entry_id"], "left_anti")
+        full = group_stats(relabel_pseudo_atoms(rows, rules), rules)
+        filtered = group_stats(relabel_pseudo_atoms(kept.drop("family"), rules), rules).select(
+            "comp_id", "atom_id",
+            F.col("count").alias("_count"), F.col("avg").alias("_avg"), F.col("std").alias("_std"),
+        )
+        # Both sides hold one row per residue-atom group.
+        joined = full.join(filtered, ["comp_id", "atom_id"], "left")
+        filtered_count = F.coalesce(F.col("_count"), F.lit(0)).cast("bigint")
+        return joined.select(
+            family_of(F.col("comp_id")).alias("family"),
+            "comp_id",
+            "atom_id",
+            F.col("count").alias("full_count"),
+            filtered_count.alias("filtered_count"),
+            (F.col("count") - filtered_count).alias("removed"),
+            (F.col("_avg") - F.col("avg")).cast(STAT_TYPE).alias("avg_change"),
+            (F.col("_std") - F.col("std")).cast(STAT_TYPE).alias("std_change"),
+        )
+
     # -- products -----------------------------------------------------------
     def full(self, family: str) -> DataFrame:
         """All entries; pseudo-atoms collapsed where published so; outliers."""

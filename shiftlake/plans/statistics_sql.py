@@ -226,3 +226,22 @@ def _contributions() -> str:
 
 
 STATS_ENTRY_CONTRIBUTIONS_SQL = _contributions()
+
+
+def _screening_impact() -> str:
+    parts = []
+    for f, res in _FAMILIES.items():
+        rules = pseudo_atoms_for(res) if _COLLAPSED[f] else ()
+        full = _stats(_rows(res), rules)
+        filtered = _stats(_screened(f, res), rules)
+        parts.append(f"""
+    SELECT '{f}' AS family, a.comp_id, a.atom_id, a.count AS full_count,
+           CAST(coalesce(b.count, 0) AS BIGINT) AS filtered_count,
+           CAST(a.count - coalesce(b.count, 0) AS BIGINT) AS removed,
+           CAST(b.avg - a.avg AS DECIMAL(18,3)) AS avg_change,
+           CAST(b.std - a.std AS DECIMAL(18,3)) AS std_change
+    FROM ({full}) a LEFT JOIN ({filtered}) b ON a.comp_id = b.comp_id AND a.atom_id = b.atom_id""")
+    return " UNION ALL ".join(parts)
+
+
+SCREENING_IMPACT_SQL = _screening_impact()

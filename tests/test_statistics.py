@@ -95,3 +95,26 @@ def test_entry_contributions_add_up_to_the_products(spark, tmp_path):
     assert {r.atom_id for r in rows if r.comp_id == "VAL"} == {"MG", "MG2"}
     # Every VAL HG21 value lies outside the tight raw MG group and is charged to it.
     assert sum(r.outliers for r in rows if (r.comp_id, r.atom_id) == ("VAL", "MG")) == 6
+
+
+def test_screening_impact_matches_sql(spark, sf001):
+    assert_same(jobs.screening_impact(spark, sf001), sf001, sql.SCREENING_IMPACT_SQL)
+
+
+def test_screening_impact_agrees_with_the_products(spark, tmp_path):
+    root = _small_archive(tmp_path, spark)
+    got = {(r.family, r.comp_id, r.atom_id): r for r in jobs.screening_impact(spark, root).collect()}
+    for family, full, filtered in (("aa", jobs.stats_aa_full, jobs.stats_aa_filtered),
+                                   ("dna", jobs.stats_dna_full, jobs.stats_dna_filtered),
+                                   ("rna", jobs.stats_rna_full, jobs.stats_rna_filtered)):
+        kept = {(r.comp_id, r.atom_id): r for r in filtered(spark, root).collect()}
+        for r in full(spark, root).collect():
+            g = got[(family, r.comp_id, r.atom_id)]
+            k = kept.get((r.comp_id, r.atom_id))
+            assert g.full_count == r["count"]
+            assert g.filtered_count == (k["count"] if k else 0)
+            assert g.removed == g.full_count - g.filtered_count
+            if k is not None and k.avg is not None and r.avg is not None:
+                assert g.avg_change == k.avg - r.avg
+    # Entry 3 is paramagnetic: its VAL values leave every VAL group.
+    assert got[("aa", "VAL", "MG")].removed == 1
