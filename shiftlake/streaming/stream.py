@@ -26,7 +26,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# Files taken into one micro-batch: large enough that a backlog of many files
+# is processed in few batches, small enough to bound one batch's work.
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``root`` as they arrive."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
@@ -84,9 +89,9 @@ def latest_updates(spark: SparkSession, out: str, keys, schema) -> DataFrame:
 STATS_SCHEMA = "comp_id string, atom_id string, count bigint, min double, max double, avg double, std double"
 
 
-def streaming_shift_stats(spark: SparkSession, root: str) -> DataFrame:
+def streaming_shift_stats(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running per residue-atom statistics of the shift table read as a stream."""
-    shifts = table_stream(spark, root, "atom_chem_shift")
+    shifts = table_stream(spark, root, "atom_chem_shift", files_per_batch)
     val = shift_value("Val").cast("double")
     agg = (
         shifts.where(F.col("Comp_ID").isNotNull())
@@ -106,9 +111,9 @@ def streaming_shift_stats(spark: SparkSession, root: str) -> DataFrame:
 FILES_SCHEMA = "archive string, problem string, files bigint, bytes bigint"
 
 
-def entry_file_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def entry_file_stream_ingest(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Arriving entry files counted by archive and naming problem."""
-    arriving = table_stream(spark, root, "entry_file").select("path", "length")
+    arriving = table_stream(spark, root, "entry_file", files_per_batch).select("path", "length")
     agg = classify_paths(arriving, keep=("length",)).groupBy("archive", "problem").agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")
     )
@@ -119,7 +124,7 @@ def entry_file_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 STATUS_SCHEMA = "depnum bigint, status string, last_change timestamp_ntz, events bigint"
 
 
-def status_history_latest(spark: SparkSession, root: str) -> DataFrame:
+def status_history_latest(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Latest status per deposition from the status-history events, read as a stream.
 
     The latest event is the one with the greatest date (then the greatest
@@ -127,7 +132,7 @@ def status_history_latest(spark: SparkSession, root: str) -> DataFrame:
     The state holds one small row per deposition; update mode emits only the
     depositions that changed in each micro-batch.
     """
-    events = table_stream(spark, root, "logtable")
+    events = table_stream(spark, root, "logtable", files_per_batch)
     agg = events.groupBy("depnum").agg(
         F.max(F.struct("logdate", "newstatus")).alias("_last"), F.count(F.lit(1)).alias("events")
     ).select(
