@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import AMINO_ACIDS, FAMILIES, STANDARD_RESIDUES
 from shiftlake.functions.scalar import strip_ws
-from shiftlake.operators.joins import sized
+from shiftlake.operators.joins import materialize, sized
 from shiftlake.operators.ranking import dense_rank_desc, with_global_position
 from shiftlake.operators.screening import checked_ids, drop_entries, sigma_screen
 from shiftlake.operators.stats import checked_stats, shift_rows
@@ -85,7 +85,11 @@ def entry_shift_summary(shifts: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 def hot_entry_profile(shifts: DataFrame) -> DataFrame:
     """Per entry: row count, share of all rows, and dense rank by rows (largest first)."""
-    per_entry = shifts.groupBy(F.col("Entry_ID").alias("entry_id")).agg(F.count(F.lit(1)).alias("rows"))
+    # One pass over the shift table: the per-entry counts (one row per entry)
+    # are stored once and feed both the total and the ranking.
+    per_entry = materialize(
+        shifts.groupBy(F.col("Entry_ID").alias("entry_id")).agg(F.count(F.lit(1)).alias("rows"))
+    )
     total = per_entry.agg(F.sum("rows")).first()[0] or 0
     ranked = dense_rank_desc(per_entry, "rows", "rank")
     share = F.col("rows") / F.lit(total) if total else F.lit(None).cast("double")
