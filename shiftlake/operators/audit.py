@@ -15,8 +15,8 @@ from shiftlake.functions.constants import AMINO_ACIDS, FAMILIES, STANDARD_RESIDU
 from shiftlake.functions.scalar import strip_ws
 from shiftlake.operators.joins import materialize, sized
 from shiftlake.operators.ranking import dense_rank_desc, with_global_position
-from shiftlake.operators.screening import checked_ids, drop_entries, sigma_screen
-from shiftlake.operators.stats import checked_stats, shift_rows
+from shiftlake.operators.screening import checked_ids, drop_entries
+from shiftlake.operators.stats import merged_stats, partial_stats, shift_rows, sigma_bounds
 
 # A plain decimal number: optional sign, digits, optionally a point and digits.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -124,16 +124,24 @@ def iterative_sigma_screen(shifts: DataFrame, residues=AMINO_ACIDS, sigma: float
     """Repeat the sigma entry screen on surviving entries until it removes nobody.
 
     Returns (statistics of the survivors, number of rounds that removed
-    entries). Each round's exclusion list is materialised, which keeps the
-    lineage of later rounds short.
+    entries). The shift table is read once, into per-(entry, group) partial
+    statistics; every round then works on that much smaller table: group
+    statistics are merged from the surviving entries' partials, and an entry
+    has a value beyond a group's bounds exactly when its min or max does.
+    Each round's exclusion list is materialised, which keeps lineage short.
     """
-    rows = shift_rows(shifts, residues)
-    excluded = checked_ids(rows.select("entry_id").limit(0))
+    partials = materialize(partial_stats(shift_rows(shifts, residues)))
+    excluded = checked_ids(partials.select("entry_id").limit(0))
     rounds = 0
     while True:
-        kept = drop_entries(rows, excluded)
-        stats = checked_stats(kept)
-        removed = checked_ids(sigma_screen(kept, stats, sigma))
+        kept = drop_entries(partials, excluded)
+        stats = merged_stats(kept)
+        bounds = sigma_bounds(stats.df, sigma)
+        bounds = F.broadcast(bounds) if stats.small else bounds
+        beyond = kept.join(bounds, (F.col("comp_id") == F.col("b_comp")) & (F.col("atom_id") == F.col("b_atom")))
+        removed = checked_ids(
+            beyond.where((F.col("min") < F.col("lo")) | (F.col("max") > F.col("hi"))).select("entry_id").distinct()
+        )
         if removed.rows == 0:
             return stats.df, rounds
         rounds += 1

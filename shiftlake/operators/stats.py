@@ -150,3 +150,67 @@ def outlier_counts(stats: Sized, rows: DataFrame, rules=(), sigma: float = OUTLI
 def checked_stats(rows: DataFrame, rules=()) -> Sized:
     """Group statistics materialised with a checked row count."""
     return sized(group_stats(rows, rules))
+
+
+# Key of the mergeable partial statistics: one row per entry and group.
+PARTIAL_KEY = ("entry_id", "comp_id", "atom_id")
+
+
+def partial_stats(rows: DataFrame) -> DataFrame:
+    """Per (entry, residue, atom): value count, min, max, exact sum, mean and squared deviations.
+
+    Merging these rows gives the group statistics without reading the shift
+    rows again, and an entry's min and max tell whether any of its values
+    lies outside given bounds. The table has one row per entry and group,
+    far fewer than the shift rows, and the aggregation is partial map-side,
+    so a dominant entry never lands whole in one task.
+    """
+    x = F.col("val").cast("double")
+    return rows.groupBy(*PARTIAL_KEY).agg(
+        F.count("val").alias("n"),
+        F.min("val").alias("min"),
+        F.max("val").alias("max"),
+        F.sum("val").alias("sum"),
+        F.avg(x).alias("mean"),
+        (F.var_pop(x) * F.count("val")).alias("m2"),
+    )
+
+
+def merged_stats(partials: DataFrame, value_type: str = VALUE_TYPE) -> Sized:
+    """Group statistics (as ``group_stats``) merged from ``partial_stats`` rows.
+
+    The mean is the exact decimal sum over the count, rounded as ``avg``
+    rounds; the sample deviation pools the partial squared deviations around
+    the group mean (Chan's combination), so no value is read twice.
+    """
+    first = sized(
+        partials.groupBy(*GROUP).agg(
+            F.sum("n").alias("n"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
+            F.sum("sum").cast("decimal(28,6)").alias("sum"),
+            F.sum(F.col("mean") * F.col("n")).alias("_sx"),
+        )
+    )
+    means = first.df.select(*GROUP, (F.col("_sx") / F.col("n")).alias("_gm")).where(F.col("n") > 0)
+    means = F.broadcast(means) if first.small else means
+    pooled = (
+        partials.where(F.col("n") > 0)
+        .join(means, list(GROUP))
+        .groupBy(*GROUP)
+        .agg(F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("_gm"), 2)).alias("_m2"))
+    )
+    pooled = F.broadcast(pooled) if first.small else pooled
+    merged = first.df.join(pooled, list(GROUP), "left")
+    mean = F.when(F.col("n") > 0, (F.col("sum") / F.col("n").cast("decimal(20,0)")).cast("decimal(22,10)"))
+    sd = F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
+    return sized(
+        merged.select(
+            *GROUP,
+            F.col("n").cast("bigint").alias("count"),
+            F.col("min").cast(value_type).alias("min"),
+            F.col("max").cast(value_type).alias("max"),
+            F.round(mean, STAT_SCALE).cast(STAT_TYPE).alias("avg"),
+            F.round(sd, STAT_SCALE).cast(STAT_TYPE).alias("std"),
+        )
+    )

@@ -8,11 +8,12 @@ import math
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shiftlake.operators import audit
 from shiftlake.operators.ranking import with_global_position
 from shiftlake.plans import jobs, statistics_sql
-from tests.conftest import assert_same
+from tests.conftest import assert_same, rows_of
 
 CASES = [
     (jobs.shift_value_audit, audit.SHIFT_VALUE_AUDIT_SQL),
@@ -149,3 +150,13 @@ def test_broadcast_check_counts_bytes_as_well_as_rows(spark):
     rows = BROADCAST_BYTE_LIMIT // row_bytes(wide) + 1
     assert rows < 1_000_000 and not Sized(wide, rows).small
     assert Sized(wide, rows - 1).small
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_partials_equal_direct_statistics(spark, data_root, folder):
+    from shiftlake.operators.stats import group_stats, merged_stats, partial_stats, shift_rows
+    from shiftlake.sources.tables import Archive
+
+    rows = shift_rows(Archive(spark, f"{data_root}/{folder}").atom_chem_shift).where(F.col("comp_id").isNotNull())
+    merged = merged_stats(partial_stats(rows)).df
+    assert rows_of(merged.collect()) == rows_of(group_stats(rows).collect())
