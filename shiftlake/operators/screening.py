@@ -65,7 +65,10 @@ def global_exclusions(chem_comp: DataFrame, chem_comp_bond: DataFrame, entity: D
     )
 
 
-def _rule_violation(rule) -> Column:
+def _rule_violation(rule, smallest: Column | None = None, largest: Column | None = None) -> Column:
+    """True where a value breaks ``rule``; ``smallest``/``largest`` default to the value itself."""
+    smallest = F.col("val") if smallest is None else smallest
+    largest = F.col("val") if largest is None else largest
     residues, atoms, atom_type, except_atoms, low, high = rule
     cond = F.lit(True)
     if residues is not None:
@@ -78,9 +81,9 @@ def _rule_violation(rule) -> Column:
         cond = cond & ~F.col("atom_id").isin(list(except_atoms))
     outside = F.lit(False)
     if low is not None:
-        outside = outside | (F.col("val") < F.lit(low))
+        outside = outside | (smallest < F.lit(low))
     if high is not None:
-        outside = outside | (F.col("val") > F.lit(high))
+        outside = outside | (largest > F.lit(high))
     return cond & outside
 
 
@@ -140,6 +143,23 @@ def screen_entries(
     return joined.where(beyond).select(*keys).distinct()
 
 
+def screen_partials(partials: DataFrame, stats: Sized, sigma: float = EXCLUSION_SIGMA, rules=()) -> DataFrame:
+    """``screen_entries`` over per-(entry, residue, atom, element) partial statistics.
+
+    An entry has a value beyond a group's bounds, or breaking a range rule,
+    exactly when the min or the max of its values in that group does, so the
+    screen reads the partials instead of the shift rows.
+    """
+    bounds = sigma_bounds(stats.df, sigma)
+    bounds = F.broadcast(bounds) if stats.small else bounds
+    joined = partials.join(bounds, (F.col("comp_id") == F.col("b_comp")) & (F.col("atom_id") == F.col("b_atom")), "left")
+    beyond = F.col("lo").isNotNull() & ((F.col("min") < F.col("lo")) | (F.col("max") > F.col("hi")))
+    if rules:
+        broken = reduce(lambda a, b: a | b, [_rule_violation(r, F.col("min"), F.col("max")) for r in rules])
+        beyond = beyond | (F.col("comp_id").isin(list(AMINO_ACIDS)) & F.col("min").isNotNull() & broken)
+    return joined.where(beyond).select("entry_id").distinct()
+
+
 def for_every_family(ids: DataFrame, families=tuple(FAMILIES)) -> DataFrame:
     """(family, entry_id): each listed entry once per family, without a join."""
     names = F.array(*[F.lit(f) for f in families])

@@ -30,12 +30,16 @@ from shiftlake.operators.screening import (
     for_every_family,
     global_exclusions,
     screen_entries,
+    screen_partials,
     sigma_screen,
 )
 from shiftlake.operators.stats import (
+    PARTIAL_KEY,
     checked_stats,
     group_stats,
+    merged_stats,
     outlier_counts,
+    partial_stats,
     relabel_pseudo_atoms,
     shift_rows,
     sigma_bounds,
@@ -72,6 +76,7 @@ class ShiftStatistics:
         self.entity = entity
         self._raw: dict[str, Sized] = {}
         self._excluded: dict[str, Sized] = {}
+        self._partials: dict[str, DataFrame] = {}
 
     # -- inputs -----------------------------------------------------------
     def rows(self, family: str) -> DataFrame:
@@ -81,11 +86,24 @@ class ShiftStatistics:
     def rules(self, family: str):
         return pseudo_atoms_for(FAMILIES[family]) if COLLAPSED[family] else ()
 
+    def partials(self, family: str) -> DataFrame:
+        """Per-(entry, residue, atom, element) partial statistics of a family.
+
+        The one read of the family's shift rows for its statistics: the screen
+        baseline, both screens and the full, filtered and validator statistics
+        are computed from this much smaller table; only the outlier counts read
+        the rows again. Stored once in the shared checkpoint folder.
+        """
+        if family not in self._partials:
+            keys = (*PARTIAL_KEY, "atom_type")
+            self._partials[family] = materialize(partial_stats(self.rows(family), keys))
+        return self._partials[family]
+
     # -- shared pieces ----------------------------------------------------
     def raw_stats(self, family: str) -> Sized:
         """Unfiltered, uncollapsed statistics of a family (screen baseline)."""
         if family not in self._raw:
-            self._raw[family] = checked_stats(self.rows(family))
+            self._raw[family] = merged_stats(self.partials(family))
         return self._raw[family]
 
     @cached_property
@@ -100,10 +118,10 @@ class ShiftStatistics:
     def family_exclusion_ids(self, family: str) -> DataFrame:
         """Global list + the family's 8σ list (+ range rules for amino acids).
 
-        The sigma and range screens share one pass over the family's rows.
+        The sigma and range screens read the family's partial statistics.
         """
         rules = RANGE_RULES if family == "aa" else ()
-        screened = screen_entries(self.rows(family), self.raw_stats(family), rules=rules)
+        screened = screen_partials(self.partials(family), self.raw_stats(family), rules=rules)
         return self.global_excluded.unionByName(screened).distinct()
 
     def excluded(self, family: str) -> Sized:
@@ -141,6 +159,9 @@ class ShiftStatistics:
     def screened_rows(self, family: str) -> DataFrame:
         return drop_entries(self.rows(family), self.excluded(family))
 
+    def screened_partials(self, family: str) -> DataFrame:
+        return drop_entries(self.partials(family), self.excluded(family))
+
     # -- per-entry view ------------------------------------------------------
     def entry_contributions(self) -> DataFrame:
         """What each entry adds to each published group of the three families.
@@ -252,20 +273,28 @@ class ShiftStatistics:
 
     # -- products -----------------------------------------------------------
     def full(self, family: str) -> DataFrame:
-        """All entries; pseudo-atoms collapsed where published so; outliers."""
+        """All entries; pseudo-atoms collapsed where published so; outliers.
+
+        Uses the family's partial statistics when another product has already
+        stored them (no extra read of the rows); otherwise aggregates the rows
+        directly, which reads them as often and writes nothing.
+        """
         rules = self.rules(family)
-        stats = checked_stats(relabel_pseudo_atoms(self.rows(family), rules), rules)
+        if family in self._partials:
+            stats = merged_stats(relabel_pseudo_atoms(self._partials[family], rules), rules)
+        else:
+            stats = checked_stats(relabel_pseudo_atoms(self.rows(family), rules), rules)
         return outlier_counts(stats, self.rows(family), rules)
 
     def filtered(self, family: str) -> DataFrame:
         """Screened entries; outliers counted over all rows (excluded included)."""
         rules = self.rules(family)
-        stats = checked_stats(relabel_pseudo_atoms(self.screened_rows(family), rules), rules)
+        stats = merged_stats(relabel_pseudo_atoms(self.screened_partials(family), rules), rules)
         return outlier_counts(stats, self.rows(family), rules)
 
     def validator(self, family: str) -> DataFrame:
         """Screened entries, no collapsing, no outlier counts."""
-        return group_stats(self.screened_rows(family))
+        return merged_stats(self.screened_partials(family)).df
 
     def nonstandard(self) -> DataFrame:
         """Residues outside the standard families, unscreened."""
@@ -291,7 +320,10 @@ def export_statistics(st: ShiftStatistics, folder: str, files=None) -> DataFrame
     """
     from shiftlake.functions.constants import STATS_FILES
 
-    return write_statistics_csv({name: ordered(st.product(product)) for product, name in files or STATS_FILES}, folder)
+    files = files or STATS_FILES
+    # Filtered products first, so full products reuse their stored partials.
+    built = {product: ordered(st.product(product)) for product, _ in sorted(files, key=lambda pf: "_full" in pf[0])}
+    return write_statistics_csv({name: built[product] for product, name in files}, folder)
 
 
 def write_statistics_csv(products: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -322,7 +354,11 @@ def publish_statistics(st: ShiftStatistics, store: str) -> tuple[str, DataFrame]
     """
     from shiftlake.plans.refresh import publish_version
 
-    tables = {table: ordered(st.product(product)).coalesce(1) for product, table in WEB_TABLES}
+    # Filtered products first: they store the partial statistics that the
+    # full products of the same family then reuse.
+    built = {product: ordered(st.product(product)).coalesce(1)
+             for product, _ in sorted(WEB_TABLES, key=lambda pt: "_full" in pt[0])}
+    tables = {table: built[product] for product, table in WEB_TABLES}
     return publish_version(st.shifts.sparkSession, tables, store)
 
 
