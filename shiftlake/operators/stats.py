@@ -79,23 +79,6 @@ def group_stats(rows: DataFrame, rules=(), value_type: str = VALUE_TYPE) -> Data
         F.avg("val").alias("mean"),
         F.stddev_samp("val").alias("sd"),
     )
-    count = published_count(rules)
-    return agg.select(
-        *GROUP,
-        count.cast("bigint").alias("count"),
-        F.col("min").cast(value_type).alias("min"),
-        F.col("max").cast(value_type).alias("max"),
-        F.round(F.col("mean"), STAT_SCALE).cast(STAT_TYPE).alias("avg"),
-        F.round(F.col("sd"), STAT_SCALE).cast(STAT_TYPE).alias("std"),
-    )
-
-
-def published_count(rules) -> Column:
-    """The published count of a group from its value count ``n``.
-
-    A pseudo-atom group pools the values of its members and reports their
-    number divided by the number of members, truncated.
-    """
     count: Column = F.col("n")
     if rules:
         expr = None
@@ -104,7 +87,14 @@ def published_count(rules) -> Column:
             value = F.expr(f"n div {len(members)}")
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
         count = expr.otherwise(F.col("n"))
-    return count
+    return agg.select(
+        *GROUP,
+        count.cast("bigint").alias("count"),
+        F.col("min").cast(value_type).alias("min"),
+        F.col("max").cast(value_type).alias("max"),
+        F.round(F.col("mean"), STAT_SCALE).cast(STAT_TYPE).alias("avg"),
+        F.round(F.col("sd"), STAT_SCALE).cast(STAT_TYPE).alias("std"),
+    )
 
 
 def probe_atom(rules) -> Column:
@@ -166,7 +156,7 @@ def checked_stats(rows: DataFrame, rules=()) -> Sized:
 PARTIAL_KEY = ("entry_id", "comp_id", "atom_id")
 
 
-def partial_stats(rows: DataFrame, keys=PARTIAL_KEY) -> DataFrame:
+def partial_stats(rows: DataFrame) -> DataFrame:
     """Per (entry, residue, atom): value count, min, max, exact sum, mean and squared deviations.
 
     Merging these rows gives the group statistics without reading the shift
@@ -176,7 +166,7 @@ def partial_stats(rows: DataFrame, keys=PARTIAL_KEY) -> DataFrame:
     so a dominant entry never lands whole in one task.
     """
     x = F.col("val").cast("double")
-    return rows.groupBy(*keys).agg(
+    return rows.groupBy(*PARTIAL_KEY).agg(
         F.count("val").alias("n"),
         F.min("val").alias("min"),
         F.max("val").alias("max"),
@@ -186,12 +176,9 @@ def partial_stats(rows: DataFrame, keys=PARTIAL_KEY) -> DataFrame:
     )
 
 
-def merged_stats(partials: DataFrame, rules=(), value_type: str = VALUE_TYPE) -> Sized:
+def merged_stats(partials: DataFrame, value_type: str = VALUE_TYPE) -> Sized:
     """Group statistics (as ``group_stats``) merged from ``partial_stats`` rows.
 
-    ``rules`` are the pseudo-atom rules already applied to the partials' atom
-    names, as for ``group_stats``.
-
     The mean is the exact decimal sum over the count, rounded as ``avg``
     rounds; the sample deviation pools the partial squared deviations around
     the group mean (Chan's combination), so no value is read twice.
@@ -217,11 +204,13 @@ def merged_stats(partials: DataFrame, rules=(), value_type: str = VALUE_TYPE) ->
     merged = first.df.join(pooled, list(GROUP), "left")
     mean = F.when(F.col("n") > 0, (F.col("sum") / F.col("n").cast("decimal(20,0)")).cast("decimal(22,10)"))
     sd = F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
-    return sized(merged.select(
-        *GROUP,
-        published_count(rules).cast("bigint").alias("count"),
-        F.col("min").cast(value_type).alias("min"),
-        F.col("max").cast(value_type).alias("max"),
-        F.round(mean, STAT_SCALE).cast(STAT_TYPE).alias("avg"),
-        F.round(sd, STAT_SCALE).cast(STAT_TYPE).alias("std"),
-    ))
+    return sized(
+        merged.select(
+            *GROUP,
+            F.col("n").cast("bigint").alias("count"),
+            F.col("min").cast(value_type).alias("min"),
+            F.col("max").cast(value_type).alias("max"),
+            F.round(mean, STAT_SCALE).cast(STAT_TYPE).alias("avg"),
+            F.round(sd, STAT_SCALE).cast(STAT_TYPE).alias("std"),
+        )
+    )
