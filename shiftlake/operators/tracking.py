@@ -152,6 +152,36 @@ def queue_report(entrylog: DataFrame, logtable: DataFrame) -> DataFrame:
     return label_queue(processing_queue(entrylog, logtable)).unionByName(withdrawn)
 
 
+def deposition_turnaround(entrylog: DataFrame, logtable: DataFrame) -> DataFrame:
+    """Per deposition with an initial-deposit event: when it was deposited and first released.
+
+    ``deposited`` is the earliest 'nd' event, ``released`` the earliest 'rel'
+    event on or after it (statuses compared trimmed and lower-cased), and
+    ``days`` the calendar days between the two dates (null while
+    unreleased). Repeated and late events are harmless: only minima are
+    kept. Release events are first reduced to distinct (deposition, date)
+    pairs map-side, so a deposition with very many events is deduplicated
+    before the join, where adaptive execution splits a still-skewed key.
+    """
+    status = F.lower(strip_ws("newstatus"))
+    deposited = logtable.where(status == "nd").groupBy("depnum").agg(F.min("logdate").alias("deposited"))
+    releases = logtable.where(status == "rel").select("depnum", F.col("logdate").alias("_rel")).distinct()
+    released = (
+        releases.join(deposited, "depnum")
+        .where(F.col("_rel") >= F.col("deposited"))
+        .groupBy("depnum")
+        .agg(F.min("_rel").alias("released"))
+    )
+    out = deposited.join(released, "depnum", "left").join(entrylog.select("depnum", "accession"), "depnum", "left")
+    return out.select(
+        "depnum",
+        "accession",
+        "deposited",
+        "released",
+        F.datediff(F.col("released").cast("date"), F.col("deposited").cast("date")).alias("days"),
+    )
+
+
 def pdb_links(entrylog: DataFrame, start: int = 1) -> DataFrame:
     """(entry_id, pdb_id) pairs of released entries, one row per recorded code.
 
@@ -253,3 +283,14 @@ WHERE starts_with(status, 'rel') AND accession > 1 AND pdb_code IS NOT NULL
   AND trim(pdb_code, E' \\t\\n\\r\\f\\x0b') NOT IN ('', '?', '.')
   AND trim(pdb_code, E' \\t\\n\\r\\f\\x0b') <> CAST(accession AS VARCHAR)
 """
+
+DEPOSITION_TURNAROUND_SQL = """
+WITH d AS (SELECT depnum, min(logdate) AS deposited FROM logtable
+           WHERE lower(trim(newstatus, E' \\t\\n\\r\\f\\x0b')) = 'nd' GROUP BY depnum),
+r AS (SELECT d.depnum, min(l.logdate) AS released FROM d JOIN logtable l
+      ON l.depnum = d.depnum AND lower(trim(l.newstatus, E' \\t\\n\\r\\f\\x0b')) = 'rel' AND l.logdate >= d.deposited
+      GROUP BY d.depnum)
+SELECT d.depnum, e.accession, d.deposited, r.released,
+       CAST(CAST(r.released AS DATE) - CAST(d.deposited AS DATE) AS INTEGER) AS days
+FROM d LEFT JOIN r ON r.depnum = d.depnum LEFT JOIN entrylog e ON e.depnum = d.depnum
+"""

@@ -158,6 +158,12 @@ def queue_report(spark: SparkSession, root: str) -> DataFrame:
     return tracking.queue_report(a.entrylog, a.logtable)
 
 
+def deposition_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Per deposition: first deposit, first release on or after it, and the days between."""
+    a = Archive(spark, root)
+    return tracking.deposition_turnaround(a.entrylog, a.logtable)
+
+
 def pdb_links(spark: SparkSession, root: str) -> DataFrame:
     """Released entries paired with their structure-database codes."""
     return tracking.pdb_links(Archive(spark, root).entrylog)

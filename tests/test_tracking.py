@@ -20,6 +20,7 @@ CASES = [
     (jobs.processing_queue, tracking.PROCESSING_QUEUE_SQL),
     (jobs.queue_report, tracking.QUEUE_REPORT_SQL),
     (jobs.pdb_links, tracking.PDB_LINKS_SQL),
+    (jobs.deposition_turnaround, tracking.DEPOSITION_TURNAROUND_SQL),
 ]
 
 
@@ -95,3 +96,23 @@ def test_queue_labels(spark):
         ("15", d, "N", "Being processed", None),
         ("16", datetime.date(1969, 12, 31), "N", "Withdrawn", None),
     ]
+
+
+def test_deposition_turnaround_hand_built(spark):
+    d = datetime.datetime
+    events = spark.createDataFrame(
+        [
+            (1, "nd", d(2020, 1, 1, 9)), (1, "nd", d(2020, 1, 3)),   # a second deposit event
+            (1, "rel", d(2019, 12, 1)),                               # dated before the deposit
+            (1, " REL ", d(2020, 3, 1, 23)), (1, "rel", d(2020, 3, 1, 23)), (1, "rel", d(2020, 5, 1)),
+            (2, "nd", d(2021, 6, 1)), (2, "ip", d(2021, 6, 2)),       # never released
+            (3, "rel", d(2022, 1, 1)),                                # no deposit event
+        ],
+        "depnum bigint, newstatus string, logdate timestamp_ntz",
+    )
+    entrylog = spark.createDataFrame([(1, 15000), (3, 16000)], "depnum bigint, accession bigint")
+    got = {r.depnum: tuple(r)[1:] for r in tracking.deposition_turnaround(entrylog, events).collect()}
+    assert got == {
+        1: (15000, d(2020, 1, 1, 9), d(2020, 3, 1, 23), 60),
+        2: (None, d(2021, 6, 1), None, None),
+    }
