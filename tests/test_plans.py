@@ -17,7 +17,7 @@ LAZY_JOBS = (
     "stats_entry_contributions", "screening_impact", "aromatic_entries", "global_exclusions",
     "range_rule_screen", "sigma_screen", "family_exclusions", "released_ids", "deposition_ids",
     "withdrawn_ids", "queue_on_hold", "queue_in_process", "queue_last_returned", "processing_queue",
-    "queue_report", "pdb_links", "alias_map_load", "software_name_cleanup", "task_name_cleanup",
+    "queue_report", "pdb_links", "deposition_turnaround", "alias_map_load", "software_name_cleanup", "task_name_cleanup",
     "vendor_name_cleanup", "entry_type_fill", "entity_name_cleanup", "software_usage_report",
     "released_components", "component_release", "component_bond_release", "entity_release",
     "entry_file_discovery", "release_gate", "release_reconciliation", "shift_value_audit",
