@@ -172,7 +172,7 @@ def archive_refresh(spark: SparkSession, root: str, config_folder: str, out: str
         web = {
             "web.procque": tracking.queue_report(a.entrylog, a.logtable),
             "web.dep2accno": tracking.deposition_ids(a.entrylog),
-            "web.pdb_link": tracking.pdb_links(a.entrylog).withColumnRenamed("entry_id", "bmrb_id"),
+            "web.pdb_link": tracking.pdb_links(a.entrylog),
         }
         add("web", publish_version(spark, web, f"{out}/web")[1])
         add("web", lookup_tables_load(LookupLoad(spark, f"{config_folder}/lookup"), f"{out}/lookups"))
