@@ -38,9 +38,19 @@ def shift_value_audit(shifts: DataFrame) -> DataFrame:
 
 
 def duplicate_shift_rows(shifts: DataFrame) -> DataFrame:
-    """Rows occurring more than once (all columns equal, nulls equal) with their copy count."""
+    """Rows occurring more than once (all columns equal, nulls equal) with their copy count.
+
+    Exact in two steps, so whole rows are not shuffled: a 64-bit hash of
+    every row is counted first (8-byte keys, aggregated map-side), and only
+    rows whose hash occurs more than once are grouped by all their columns.
+    Distinct rows that share a hash are told apart by that second grouping.
+    The list of repeated hashes is broadcast only when its checked size allows.
+    """
+    hashed = shifts.withColumn("_h", F.xxhash64(*shifts.columns))
+    repeated = sized(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(repeated.side(), "_h", "left_semi").drop("_h")
     return (
-        shifts.groupBy(*shifts.columns)
+        candidates.groupBy(*shifts.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(

@@ -160,3 +160,17 @@ def test_merged_partials_equal_direct_statistics(spark, data_root, folder):
     rows = shift_rows(Archive(spark, f"{data_root}/{folder}").atom_chem_shift).where(F.col("comp_id").isNotNull())
     merged = merged_stats(partial_stats(rows)).df
     assert rows_of(merged.collect()) == rows_of(group_stats(rows).collect())
+
+
+def test_duplicates_are_exact_when_distinct_rows_share_a_hash(spark):
+    # Spark's row hash skips nulls, so these two different rows hash alike.
+    cols = ("Entry_ID string, Assigned_chem_shift_list_ID string, ID string, Comp_index_ID string, Comp_ID string, "
+            "Atom_ID string, Atom_type string, Atom_isotope_number string, Val string, Val_err string, Ambiguity_code string")
+    base = ["1", "1", "5", "2", "ALA", "CA", "C", "13", None, None, None]
+    one = base[:8] + [None, "52.1", None]
+    other = base[:8] + ["52.1", None, None]
+    twice = base[:8] + ["50.0", None, "1"]
+    shifts = spark.createDataFrame([tuple(one), tuple(other), tuple(twice), tuple(twice)], cols)
+    assert shifts.select(F.xxhash64(*shifts.columns).alias("h")).distinct().count() == 2
+    got = [tuple(r) for r in audit.duplicate_shift_rows(shifts).collect()]
+    assert got == [("1", "1", "5", "ALA", "CA", "50.0", 2)]
