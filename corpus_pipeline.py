@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftlake.llm.linededup import drop_lines, line_bitmaps
 from shiftlake.llm.neardup import near_duplicates
 from shiftlake.llm.packing import packed_documents
-from shiftlake.llm.secrets import mask_secrets
+from shiftlake.llm.secretscan import mask_secrets
 from shiftlake.llm.toxicity import fit, score
 from shiftlake.operators.joins import materialize
 from shiftlake.sources.tables import read_table

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shiftlake.llm.arrays import binary_array, hash_spans, int_lists, offsets_of, spans, text_slices
 
@@ -249,8 +250,7 @@ def decode(df: DataFrame, model: dict, ids: str = "ids", decoded: str = "decoded
                 data, at = decode_ids(shared.value, lists.flatten().to_numpy(zero_copy_only=False), offsets_of(sizes))
                 yield pa.RecordBatch.from_arrays([*part.columns, binary_array(data, at)], [*part.schema.names, decoded])
 
-    schema = df.schema.add(decoded, "binary")
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, StructType([*df.schema.fields, StructField(decoded, BinaryType())]))
 
 
 def token_digests(df: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

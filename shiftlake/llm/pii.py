@@ -58,7 +58,7 @@ def entity_spans(text: Column) -> Column:
     found = F.concat(
         spans_of(text, F.lit(EMAIL), 0),
         spans_of(text, F.lit(ADDRESS), 1, lambda v: v.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
-        spans_of(text, F.lit(CARD), 2, lambda v: F.char_length(digits(v)).between(14, 19) & F.luhn_check(digits(v))),
+        spans_of(text, F.lit(CARD), 2, lambda v: F.char_length(digits(v)).between(14, 19) & F.call_function("luhn_check", digits(v))),
         spans_of(text, F.lit(PHONE), 3, lambda v: F.char_length(digits(v)).between(10, 15)),
     )
     return F.sort_array(found)

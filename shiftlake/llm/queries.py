@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlake.llm import bpe, linededup, neardup, packing, pii, quality, secrets, sharding, toxicity, vectors
+from shiftlake.llm import bpe, linededup, neardup, packing, pii, quality, secretscan, sharding, toxicity, vectors
 from shiftlake.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds passwords, keys and tokens."""
-    return secrets.secret_report(read_table(spark, root, "documents"))
+    return secretscan.secret_report(read_table(spark, root, "documents"))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

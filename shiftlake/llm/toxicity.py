@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shiftlake.llm.arrays import hash_spans, offsets_of, text_bytes, text_slices
 
@@ -223,7 +224,7 @@ def score(df: DataFrame, net: dict, text: str = "text") -> DataFrame:
                     [*part.columns, pa.array(1 / (1 + np.exp(-np.clip(value.astype(float), -50, 50))))], [*part.schema.names, "score"]
                 )
 
-    return df.mapInArrow(run, df.schema.add("score", "double"))
+    return df.mapInArrow(run, StructType([*df.schema.fields, StructField("score", DoubleType())]))
 
 
 def held_out(key: str = "doc_id"):
