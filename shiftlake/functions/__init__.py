@@ -1,23 +1 @@
 """Column expressions (built-in Spark functions only) and domain constants."""
-
-from shiftlake.functions.scalar import (
-    blank,
-    match_key,
-    name_underscores,
-    sequence_normalize,
-    sequence_unwrap,
-    shift_value,
-    strip_ws,
-    text_of,
-)
-
-__all__ = [
-    "blank",
-    "match_key",
-    "name_underscores",
-    "sequence_normalize",
-    "sequence_unwrap",
-    "shift_value",
-    "strip_ws",
-    "text_of",
-]

@@ -88,8 +88,3 @@ def sized(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Sized:
     checkpoint_root(df.sparkSession)
     stored = df.checkpoint(eager=True)
     return Sized(stored, stored.count(), limit)
-
-
-def join_sized(big: DataFrame, small: Sized, on, how: str = "inner") -> DataFrame:
-    """Join ``big`` with a checked side: broadcast when small, shuffle otherwise."""
-    return big.join(small.side(), on, how)

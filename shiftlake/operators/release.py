@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.operators.joins import Sized, sized
+from shiftlake.functions.scalar import strip_ws
+from shiftlake.operators.components import connected_components
+from shiftlake.operators.joins import Sized, materialize, sized
 from shiftlake.sources.files import MACRO, META
 
 
@@ -83,6 +85,66 @@ def entity_children_release(child: DataFrame, entity: DataFrame, chem_comp: Data
     return joined.select(*[entry.alias(c) if c == "Entry_ID" else F.col(c) for c in child.columns])
 
 
+# Child tables of the component database that are public, without their prefix.
+COMPONENT_TABLES = ("Atom_nomenclature", "Characteristic", "Chem_struct_descriptor", "PDBX_chem_comp_feature")
+CHEM_COMP_CHILDREN = (
+    "SMILES", "angle", "atom", "bio_function", "bond", "citation", "common_name", "db_link", "descriptor",
+    "identifier", "keyword", "systematic_name", "tor",
+)
+ENTITY_CHILDREN = (
+    "atom_list", "biological_function", "bond", "chem_comp_deleted_atom", "chimera_segment", "citation",
+    "common_name", "comp_index", "comp_index_alt", "db_link", "keyword", "poly_seq", "systematic_name",
+)
+
+
+def _child_kinds():
+    """Whether ``table_name`` is a component's child table, and whether it is an entity's."""
+    name = F.col("table_name")
+    component = name.isin(*COMPONENT_TABLES, *[f"Chem_comp_{c}" for c in CHEM_COMP_CHILDREN])
+    return component, name.isin(*[f"Entity_{c}" for c in ENTITY_CHILDREN])
+
+
+def public_child_rows(child: DataFrame, chem_comp: DataFrame, entity: DataFrame) -> DataFrame:
+    """Rows of all known child tables whose component or entity is released, with their entry id.
+
+    Component rows need a component id, entity rows a saveframe id. A saveframe
+    without an entity stays, without an entry id.
+    """
+    held = _held(chem_comp)
+    of_component, of_entity = _child_kinds()
+    components = child.where(of_component & F.col("Comp_ID").isNotNull())
+    components = components.join(held.side(), F.col("Comp_ID") == F.col("_held"), "left_anti").withColumn("Entry_ID", F.col("Comp_ID"))
+    parents = entity.select(F.col("Sf_ID").alias("_sf"), F.col("Nonpolymer_comp_ID").alias("_parent")).distinct()
+    parents = sized(parents.join(held.side(), F.col("_parent") == F.col("_held"), "left"))
+    joined = child.where(of_entity & F.col("Sf_ID").isNotNull()).join(parents.side(), F.col("Sf_ID") == F.col("_sf"), "left")
+    entry = F.when(F.col("table_name") == "Entity_comp_index", F.col("Comp_ID")).otherwise(F.col("_parent"))
+    entities = joined.where(F.col("_held").isNull()).withColumn("Entry_ID", entry).select(child.columns)
+    return components.unionByName(entities)
+
+
+def skipped_child_tables(child: DataFrame) -> DataFrame:
+    """(table, rows) of the child tables that are not part of the public database."""
+    of_component, of_entity = _child_kinds()
+    return child.where(~of_component & ~of_entity).groupBy(F.col("table_name").alias("table")).agg(F.count("*").alias("rows"))
+
+
+def related_entries(links: DataFrame, released: DataFrame) -> DataFrame:
+    """(entry_id, group_id, entries) of released entries by shared (database, accession) codes.
+
+    Codes are compared trimmed and in one case; null, blank, '?' and '.' are no codes.
+    """
+    ids = sized(released.select(F.col("entry_id").alias("_rel")).where("_rel is not null").distinct())
+    codes = [F.upper(strip_ws(c)).alias(name) for c, name in (("Database_code", "_db"), ("Accession_code", "_code"))]
+    rows = links.join(ids.side(), F.col("Entry_ID") == F.col("_rel"), "left_semi").select(F.col("Entry_ID").alias("entry_id"), *codes)
+    rows = materialize(rows.where(~F.col("_db").isin("", "?", ".") & ~F.col("_code").isin("", "?", ".")).distinct())
+    number = F.col("entry_id").cast("bigint")
+    first = rows.groupBy("_db", "_code").agg(F.min(number).alias("b"))
+    found = connected_components(rows.join(first, ["_db", "_code"]).select(number.alias("a"), "b"))
+    entries = rows.select("entry_id", number.alias("node")).distinct().join(found, "node", "left")
+    grouped = materialize(entries.select("entry_id", F.coalesce("component", "node").alias("group_id")))
+    return grouped.join(grouped.groupBy("group_id").agg(F.count("*").alias("entries")), "group_id").select("entry_id", "group_id", "entries")
+
+
 def release_gate(discovered: DataFrame, released: DataFrame) -> DataFrame:
     """Valid entry files that may be loaded: released macromolecule ids, all metabolomics."""
     valid = discovered.where(F.col("problem").isNull())

@@ -147,15 +147,8 @@ def for_every_family(ids: DataFrame, families=tuple(FAMILIES)) -> DataFrame:
 
 
 def drop_entries(rows: DataFrame, excluded: Sized) -> DataFrame:
-    """Remove all rows of the listed entries (``NOT IN`` semantics).
-
-    A null entry id in the list is refused, since it would silently empty the
-    result; a row with a null entry id is dropped unless the list is empty.
-    """
-    if excluded.rows == 0:
-        return rows
-    kept = rows.where(F.col("entry_id").isNotNull())
-    return kept.join(excluded.side(), "entry_id", "left_anti")
+    """Remove all rows of the listed entries; a row without an entry id stays."""
+    return rows.join(excluded.side(), "entry_id", "left_anti")
 
 
 def checked_ids(ids: DataFrame) -> Sized:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FAMILIES
-from shiftlake.operators import audit, cleanup, ingest, release, screening, sequences, snapshot, tracking
-from shiftlake.operators.joins import sized
+from shiftlake.operators import audit, cleanup, ingest, release, screening, sequences, snapshot, tracking, versions
+from shiftlake.operators.joins import materialize, sized
 from shiftlake.sources import config, files
 from shiftlake.operators.stats import shift_rows
 from shiftlake.plans import refresh
@@ -373,7 +373,7 @@ def gated_files(spark: SparkSession, root: str) -> DataFrame:
 def parsed_entry_files(spark: SparkSession, root: str) -> DataFrame:
     """Parsed long table of the gated files, materialised once (parsing runs Python)."""
     contents = Archive(spark, root).entry_file.select("path", "content")
-    return sized(ingest.parse_files(gated_files(spark, root), contents)).df
+    return materialize(ingest.parse_files(gated_files(spark, root), contents))
 
 
 def star_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -388,6 +388,24 @@ def private_table_purge(spark: SparkSession, root: str) -> DataFrame:
     return ingest.values_per_category(ingest.purge_private(star_ingest(spark, root)))
 
 
+def component_children_release(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one table per known child table of the component database; return their rows."""
+    a = Archive(spark, root)
+    rows = release.public_child_rows(a.component_child, a.chem_comp, a.entity)
+    return materialize(rows, partition_by=("table_name",)).select(rows.columns)
+
+
+def related_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of released entries tied by shared codes of other databases."""
+    a = Archive(spark, root)
+    return release.related_entries(a.db_link, tracking.released_ids(a.entrylog))
+
+
+def stats_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What the latest published statistics change against the version before."""
+    return versions.stats_version_diff(Archive(spark, root).stats_version)
+
+
 # -- pipelines ------------------------------------------------------------------------
 def archive_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Every cleanup applied and published as one new version of the tables."""
@@ -397,8 +415,8 @@ def archive_cleanup(spark: SparkSession, root: str) -> DataFrame:
 def entry_replace_merge(spark: SparkSession, root: str) -> DataFrame:
     """The shift table with re-deposited entries replaced by the drop's rows and new entries added."""
     current = Archive(spark, root).atom_chem_shift
-    drop = refresh.drop_shift_rows(star_ingest(spark, root), current.columns)
-    return refresh.entry_replace_merge(current, drop)
+    accepted = star_ingest(spark, root).where(F.col("archive") == files.MACRO)
+    return refresh.entry_replace_merge(current, refresh.drop_shift_rows(accepted, current.columns), accepted.select("entry_id"))
 
 
 # -- streaming ------------------------------------------------------------------------

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftlake.functions.scalar import blank, shift_value
 from shiftlake.operators import cleanup, ingest, release, snapshot, tracking
-from shiftlake.operators.joins import sized
+from shiftlake.operators.joins import materialize, sized
 from shiftlake.sources import config, files
 from shiftlake.sources.tables import Archive
 
@@ -74,9 +75,10 @@ def archive_load(
     discovered = files.classify_paths(entry_files)
     gated = release.release_gate(discovered, tracking.released_ids(entrylog))
     contents = entry_files.select("path", "content")
-    parsed = sized(ingest.parse_files(gated, contents)).df
+    parsed = materialize(ingest.parse_files(gated, contents))
     rejected = sized(ingest.quarantine(gated, contents, parsed, dictionary)).df
-    accepted = ingest.accepted_values(parsed, rejected)
+    # Private records go before the first write of what is published.
+    accepted = ingest.purge_private(ingest.accepted_values(parsed, rejected))
     version = f"{store.rstrip('/')}/{snapshot._version()}"
     accepted.write.partitionBy("archive", "category").parquet(f"{version}/_values")
     values = spark.read.parquet(f"{version}/_values")
@@ -120,15 +122,15 @@ def drop_shift_rows(values: DataFrame, columns) -> DataFrame:
     return pivoted.select(*picked)
 
 
-def entry_replace_merge(current: DataFrame, new_rows: DataFrame) -> DataFrame:
+def entry_replace_merge(current: DataFrame, new_rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Merge a drop into a loaded table keyed by ``Entry_ID``.
 
-    Every row of a re-deposited entry is replaced by the drop's rows, new
-    entries are added, and untouched entries are kept: an anti join on the
-    drop's entry ids (checked size, broadcast when small) plus a union, so
+    ``entries`` (entry_id) are those of the drop's accepted files. Every row of
+    theirs is replaced by the drop's rows, also where the drop has none; other
+    entries are kept: an anti join on the ids (checked size, broadcast when small) plus a union, so
     the large loaded table is never shuffled by the hot entry.
     """
-    incoming = sized(new_rows.select(F.col("Entry_ID").alias("_e")).distinct())
+    incoming = sized(entries.select(F.col("entry_id").alias("_e")).distinct())
     kept = current.join(incoming.side(), F.col("Entry_ID") == F.col("_e"), "left_anti")
     return kept.unionByName(new_rows.select(*current.columns))
 
@@ -136,7 +138,8 @@ def entry_replace_merge(current: DataFrame, new_rows: DataFrame) -> DataFrame:
 STAGES = ("dictionary", "components", "archives", "web", "statistics", "export")
 
 
-def archive_refresh(spark: SparkSession, root: str, config_folder: str, out: str, stages=STAGES) -> DataFrame:
+def archive_refresh(spark: SparkSession, root: str, config_folder: str, out: str, stages=STAGES,
+                    lookup_files: list[str] | None = None) -> DataFrame:
     """Run the selected refresh stages in order and report (stage, table, rows).
 
     ``root`` holds the archive and tracking tables, ``config_folder`` the
@@ -163,8 +166,11 @@ def archive_refresh(spark: SparkSession, root: str, config_folder: str, out: str
         components = {
             "chem_comp": release.component_release(a.chem_comp),
             "chem_comp_bond": release.component_children_release(a.chem_comp_bond, a.chem_comp),
+            "entity": release.entity_release(a.entity, a.chem_comp),
         }
+        components["component_child"] = release.public_child_rows(a.component_child, a.chem_comp, a.entity)
         add("components", publish_version(spark, components, f"{out}/components")[1])
+        add("components skipped", release.skipped_child_tables(a.component_child))
     if "archives" in stages:
         add("archives", archive_load(spark, a.entry_file, a.entrylog, dictionary, f"{out}/archives"))
         add("archives", archive_cleanup(spark, root, f"{out}/cleaned"))
@@ -175,14 +181,27 @@ def archive_refresh(spark: SparkSession, root: str, config_folder: str, out: str
             "web.pdb_link": tracking.pdb_links(a.entrylog),
         }
         add("web", publish_version(spark, web, f"{out}/web")[1])
-        add("web", lookup_tables_load(LookupLoad(spark, f"{config_folder}/lookup"), f"{out}/lookups"))
+        lookups = LookupLoad(spark, f"{config_folder}/lookup", names=lookup_files)
+        add("web", lookup_tables_load(lookups, f"{out}/lookups"))
+        report.extend(("web failed", table, 0) for table in sorted(lookups.failed))
     if "statistics" in stages:
+        value = F.col("Val")
+        unparsed = a.atom_chem_shift.where(~blank(value) & shift_value(value).isNull()).count()
+        report.append(("statistics", "values that are no numbers", unparsed))
         st = ShiftStatistics(a.atom_chem_shift, a.chem_comp, a.chem_comp_bond, a.entity)
         version, published = publish_statistics(st, f"{out}/web_statistics")
         add("statistics", published)
         add("statistics", export_published(spark, version, f"{out}/statistics"))
     if "export" in stages:
-        tables = {name: a.table(name) for name in ("atom_chem_shift", "entry", "chem_comp", "chem_comp_bond", "entity", "software", "vendor", "task")}
+        # Cleaned tables, and of the components and molecules only what is released.
+        cleaned = cleaned_tables(spark, root)
+        tables = {
+            "atom_chem_shift": a.atom_chem_shift,
+            **{name: cleaned[name] for name in ("entry", "software", "vendor", "task")},
+            "chem_comp": release.component_release(cleaned["chem_comp"]),
+            "chem_comp_bond": release.component_children_release(a.chem_comp_bond, a.chem_comp),
+            "entity": release.entity_release(cleaned["entity"], a.chem_comp),
+        }
         _folder, rep = snapshot.snapshot_export(spark, tables, f"{out}/snapshot")
         add("export", rep)
     return spark.createDataFrame(report, "stage string, table string, rows bigint")

@@ -230,7 +230,7 @@ class ShiftStatistics:
         rows = shift_rows(self.shifts, STANDARD_RESIDUES)
         excluded = sized(self.exclusions_by_family())
         tagged = rows.withColumn("family", family_of(F.col("comp_id")))
-        kept = tagged.where(F.col("entry_id").isNotNull()).join(excluded.side(), ["family", "entry_id"], "left_anti")
+        kept = tagged.join(excluded.side(), ["family", "entry_id"], "left_anti")
         full = group_stats(relabel_pseudo_atoms(rows, rules), rules)
         filtered = group_stats(relabel_pseudo_atoms(kept.drop("family"), rules), rules).select(
             "comp_id", "atom_id",

@@ -50,15 +50,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the checkpoint folder only when the session has none."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
-
-
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's outputs."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

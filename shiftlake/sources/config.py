@@ -18,6 +18,7 @@ LOOKUP_PREFIX = "lookup/"
 
 ALIAS_MAP_TYPE = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
 VENDOR_MAP_TYPE = T.MapType(T.StringType(), T.StringType())
+STRICT = {"mode": "FAILFAST"}
 
 
 def config_text(config_file: DataFrame, path: str) -> DataFrame:
@@ -30,10 +31,11 @@ def alias_rows(config_file: DataFrame, path: str, map_name: str) -> DataFrame:
 
     Each canonical key yields its lower-cased self plus each lower-cased
     alias, deduplicated; a null list yields only the key row. A missing file
-    yields no rows (the cleanup that uses it then changes nothing).
+    yields no rows (the cleanup that uses it then changes nothing); one that
+    does not parse fails the job.
     """
     entries = config_text(config_file, path).select(
-        F.explode(F.from_json("content", ALIAS_MAP_TYPE)).alias("key", "aliases")
+        F.explode(F.from_json("content", ALIAS_MAP_TYPE, STRICT)).alias("key", "aliases")
     )
     own = entries.select("key", F.lower("key").alias("alias"))
     listed = entries.select("key", F.explode("aliases").alias("alias")).select("key", F.lower("alias").alias("alias"))
@@ -49,7 +51,7 @@ def vendor_rows(config_file: DataFrame, path: str = SOFTWARE_VENDORS) -> DataFra
     """Flat rows of the software-to-vendor map; keys are kept exactly."""
     return config_text(config_file, path).select(
         F.lit("vendor").alias("map"),
-        F.explode(F.from_json("content", VENDOR_MAP_TYPE)).alias("key", "value"),
+        F.explode(F.from_json("content", VENDOR_MAP_TYPE, STRICT)).alias("key", "value"),
     ).select("map", "key", F.col("key").alias("alias"), "value")
 
 
@@ -58,14 +60,15 @@ def refuse_conflicts(rows: DataFrame) -> DataFrame:
     keys = rows.groupBy("map", "alias").agg(F.countDistinct("key").alias("_keys"))
     return rows.join(keys, ["map", "alias"]).select(
         "map",
-        "key",
-        "alias",
+        # The check is on the key, which every reader of the map uses.
         F.when(
             F.col("_keys") > 1,
             F.raise_error(F.concat(F.lit("alias maps to two names: "), F.col("alias"))),
         )
-        .otherwise(F.col("value"))
-        .alias("value"),
+        .otherwise(F.col("key"))
+        .alias("key"),
+        "alias",
+        "value",
     )
 
 

@@ -99,10 +99,12 @@ class LookupLoad:
 
     ``status`` per file is 'loaded', 'bad name', 'unknown table' or 'failed'
     (a value that does not cast, or a constraint violation when
-    ``enforce_constraints``). Failed tables keep no rows.
+    ``enforce_constraints``). Failed tables keep no rows. ``names`` lists the
+    files to load, each a file or a folder of parts; by default all files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables=None, enforce_constraints: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, tables=None, enforce_constraints: bool = True,
+                 names: list[str] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.tables = tables or LOOKUP_TABLES
@@ -110,7 +112,7 @@ class LookupLoad:
         self.report_rows: list[tuple] = []
         self.loaded: dict[str, DataFrame] = {}
         self.violations: list[DataFrame] = []
-        for name in list_files(spark, self.folder):
+        for name in list_files(spark, self.folder) if names is None else names:
             self._load(name)
 
     def _load(self, file_name: str) -> None:
@@ -137,6 +139,11 @@ class LookupLoad:
         self.loaded[table] = rows
         self.report_rows.append((file_name, table, "loaded", rows.count()))
 
+    @property
+    def failed(self) -> set[str]:
+        """Tables whose CSV was rejected."""
+        return {table for _, table, status, _ in self.report_rows if status == "failed"}
+
     def report(self) -> DataFrame:
         schema = "file string, table string, status string, rows bigint"
         return self.spark.createDataFrame(self.report_rows, schema)
@@ -158,12 +165,16 @@ class LookupLoad:
 def lookup_tables_load(load: LookupLoad, store: str) -> DataFrame:
     """Write every declared lookup table under ``store`` and report its rows.
 
-    Each table is replaced by its CSV's rows; tables without a file, with a
-    header-only file or whose load failed are written empty with their
-    declared schema, so readers always find every table.
+    Each table is replaced by its CSV's rows; tables without a file or with a
+    header-only file are written empty with their declared schema. A table
+    whose CSV failed is not written, so that its previous version stays; its
+    report counts 0 rows, and ``load.report()`` names it.
     """
     rows = []
     for name in load.tables:
+        if name in load.failed:
+            rows.append((name, 0))
+            continue
         df = load.table(name)
         df.write.mode("errorifexists").parquet(f"{store.rstrip('/')}/{name}")
         rows.append((name, load.spark.read.parquet(f"{store.rstrip('/')}/{name}").count()))

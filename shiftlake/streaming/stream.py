@@ -65,22 +65,27 @@ def run_until_caught_up(stream: DataFrame, name: str, mode: str) -> str:
     return out
 
 
+def _has_batches(spark: SparkSession, out: str) -> bool:
+    """Whether a run wrote any batch; a stream without input writes none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/batch=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def latest_complete(spark: SparkSession, out: str, schema) -> DataFrame:
     """The last batch of a complete-mode query (the full result)."""
-    try:
-        batches = spark.read.parquet(out)
-    except Exception:
+    if not _has_batches(spark, out):
         return spark.createDataFrame([], schema)
+    batches = spark.read.parquet(out)
     last = batches.agg(F.max("batch")).first()[0]
     return batches.where(F.col("batch") == last).drop("batch")
 
 
 def latest_updates(spark: SparkSession, out: str, keys, schema) -> DataFrame:
     """Fold update-mode batches: for each key, its row from the latest batch that changed it."""
-    try:
-        batches = spark.read.parquet(out)
-    except Exception:
+    if not _has_batches(spark, out):
         return spark.createDataFrame([], schema)
+    batches = spark.read.parquet(out)
     values = [c for c in batches.columns if c not in (*keys, "batch")]
     latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
