@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.llm.arrays import binary_array, hash_spans, mix64, offsets_of, runs, text_bytes, text_slices
-from shiftlake.llm.components import connected_components
+from shiftlake.operators.components import connected_components
 from shiftlake.operators.joins import materialize, sized
 
-# Two documents with a similarity of 0.85 share a region of some tree with a chance of 99.95 %.
-TREES, DEPTH = 16, 6
+# Two documents with a similarity of 0.8 share a region of some tree with a chance of 99.99 %.
+TREES, DEPTH = 32, 6
 # The trees of each pass; a later one takes only regions that still hold several groups.
-PASSES = ((0, 1), (2, 16))
+PASSES = ((0, 2), (2, TREES))
 # Documents and shingles compared by one task at a time, about.
 BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000
 
