@@ -23,7 +23,7 @@ from shiftlake.llm.arrays import hash_spans, offsets_of, text_bytes, text_slices
 # Labelled rows of each class that are used to fit the network, at most.
 SAMPLE_ROWS = 5_000
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS, STEM_BYTES = 1 << 18, 8, 8, (1, 2, 3), (4, 6, 8)
-EPOCHS, BATCH_TEXTS, RATE = 12, 32, 0.1
+EPOCHS, BATCH_TEXTS, BATCH_WORDS, RATE = 12, 32, 40_000, 0.1
 # Frequent function words, by which a text's language is guessed.
 FUNCTION_WORDS = {
     "en": "the and of to in is that it was for with are",
@@ -160,8 +160,7 @@ def train(texts: list[np.ndarray], languages: np.ndarray, labels: np.ndarray, se
     weight = np.where(labels == 1, 0.5 / share, 0.5 / max(1e-3, 1 - share)).astype(np.float32)
     for _ in range(max(EPOCHS, min(40, 12_000 // max(1, len(fitted))))):
         fitted = random.permutation(fitted)
-        for low in range(0, len(fitted), BATCH_TEXTS):
-            rows = fitted[low : low + BATCH_TEXTS]
+        for rows in _batches(fitted, texts):
             at = offsets_of(np.array([len(texts[r]) for r in rows]))
             _step(net, past, np.concatenate([texts[r] for r in rows]), at, labels[rows], weight[rows])
     scores = np.concatenate([logits(net, t, np.array([0, len(t)])) for t in texts]) if texts else np.zeros(0)
@@ -176,6 +175,18 @@ def train(texts: list[np.ndarray], languages: np.ndarray, labels: np.ndarray, se
     return net
 
 
+def _batches(order: np.ndarray, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Rows of ``order`` by the batch; long texts share a batch with few others, to bound its memory."""
+    low, words = 0, 0
+    for place, row in enumerate(order.tolist()):
+        if place > low and (place - low == BATCH_TEXTS or words + len(texts[row]) > BATCH_WORDS):
+            yield order[low:place]
+            low, words = place, 0
+        words += len(texts[row])
+    if low < len(order):
+        yield order[low:]
+
+
 def _threshold(scores: np.ndarray, labels: np.ndarray, default: float) -> float:
     """The middle of the widest gap among those where the fewest labels are on the wrong side."""
     order = np.argsort(scores)
@@ -193,8 +204,10 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: i
 
     Executors send the words' buckets, not the texts. Rows without a label are left out.
     """
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("turn"))
-    chosen = [rows.where(F.col("label") == v).orderBy("turn").limit(sample) for v in (0, 1)]
+    rows = labelled.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label"))
+    # The sample is chosen without its texts; its size bounds what is broadcast.
+    keys = [rows.where(F.col("label") == v).select("key").orderBy(F.xxhash64("key")).limit(sample) for v in (0, 1)]
+    chosen = rows.where("label in (0, 1)").join(F.broadcast(keys[0].unionAll(keys[1])), "key", "left_semi").select("text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,9 +217,12 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: i
                 words = [buckets[a:b].tobytes() for a, b in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(languages), part.column(1)], ["words", "language", "label"])
 
-    found = chosen[0].unionAll(chosen[1]).mapInArrow(run, "words binary, language long, label int").toArrow()
+    found = chosen.mapInArrow(run, "words binary, language long, label int").toArrow()
     texts = [np.frombuffer(w.as_buffer(), np.int32).reshape(-1, 1 + len(STEM_BYTES)) for w in found["words"]]
-    return train(texts, found["language"].to_numpy(), found["label"].to_numpy().astype(np.float32))
+    net = train(texts, found["language"].to_numpy(), found["label"].to_numpy().astype(np.float32))
+    del texts, found
+    pa.default_memory_pool().release_unused()
+    return net
 
 
 def score(df: DataFrame, net: dict, text: str = "text") -> DataFrame:
