@@ -64,28 +64,32 @@ def entity_spans(text: Column) -> Column:
     return F.sort_array(found)
 
 
-def disclosing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
-    """(key, term) for every document that holds a disclosing term.
-
-    ``texts`` has (key, text), ``entities`` (key, spans) of the documents with entities.
-    """
-    beside = entities.join(texts, "key").select("key", "text", F.explode("spans").alias("span"))
-    low = F.greatest(F.col("span.start") - BESIDE, F.lit(0))
-    before = F.substring(F.col("text"), (low + 1).cast("int"), (F.col("span.start") - low).cast("int"))
-    after = F.substring(F.col("text"), (F.col("span.end") + 1).cast("int"), F.lit(BESIDE))
-    # Words that the window may have cut are left out.
+def terms_beside(text: Column, span: Column) -> Column:
+    """The distinct terms near a span; words that the window may have cut are left out."""
+    low = F.greatest(span["start"] - BESIDE, F.lit(0))
+    before = F.substring(text, (low + 1).cast("int"), (span["start"] - low).cast("int"))
+    after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(BESIDE))
     near = F.concat(
         F.regexp_extract_all(before, F.lit(rf"(?<=[^\p{{L}}\p{{N}}]){TERM}"), F.lit(0)),
         F.regexp_extract_all(after, F.lit(rf"{TERM}(?=[^\p{{L}}\p{{N}}])"), F.lit(0)),
     )
-    pairs = beside.select("key", F.xxhash64("span.value").alias("entity"), F.explode(F.array_distinct(near)).alias("term")).distinct()
+    return F.array_distinct(near)
+
+
+def disclosing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """(key, term) for every document that holds a disclosing term.
+
+    ``texts`` has (key, text), ``entities`` (key, beside) with an (entity, terms) pair for each span.
+    """
+    pairs = entities.select("key", F.explode("beside").alias("near")).select("key", "near.entity", F.explode("near.terms").alias("term")).distinct()
     together = pairs.groupBy("term", "entity").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_DOCUMENTS)
     candidates = sized(together.groupBy("term").agg(F.max("together").alias("together")))
     words = F.array_distinct(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{N}]+", -1))
-    held = materialize(texts.select("key", F.explode(words).alias("term")).join(candidates.side(), "term"))
-    counts = held.groupBy("term").agg(F.count("*").alias("documents"), F.first("together").alias("together"))
+    held = texts.select("key", F.explode(words).alias("term"))
+    # Common words are candidates too: count before joining, so that their documents are never listed.
+    counts = held.groupBy("term").agg(F.count("*").alias("documents")).join(candidates.side(), "term")
     disclosing = sized(counts.where(F.col("together") >= DISCLOSURE * F.col("documents")).select("term"))
-    return held.select("key", "term").join(disclosing.side(), "term")
+    return held.join(disclosing.side(), "term").select("key", "term")
 
 
 def find_personal_data(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -94,12 +98,14 @@ def find_personal_data(df: DataFrame, text: str = "text", key: str = "doc_id") -
     Places count code points. A null or empty text has no spans.
     """
     texts = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    entities = materialize(texts.select("key", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0))
+    spotted = texts.select("key", "text", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    near = F.transform("spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("entity"), terms_beside(F.col("text"), s).alias("terms")))
+    entities = materialize(spotted.select("key", "spans", near.alias("beside")))
     terms = disclosing_terms(texts, entities).groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     marked = texts.join(sized(terms).side(), "key")
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     others = materialize(marked.select("key", spans_of(F.col("text"), pattern, KINDS.index("term")).alias("spans")))
-    found = entities.unionAll(others).groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
+    found = entities.select("key", "spans").unionAll(others).groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
     none = F.array().cast(f"array<{SPAN}>")
     return texts.select("key").join(found, "key", "left").select(F.col("key").alias(key), F.coalesce("spans", none).alias("spans"))
 
