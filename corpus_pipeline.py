@@ -3,6 +3,9 @@
 ``run(spark, root)`` reads ``<root>/documents.parquet`` (and ``labels.parquet``) and returns the
 pieces of the packed sequences. Every stage takes all documents that the one before it kept;
 each result is written to the session's checkpoint folder and read from there.
+
+Documents may have further columns of any name, which every stage but the last hands on.
+Documents without an id are cleaned and packed like all others.
 """
 
 from __future__ import annotations
@@ -15,36 +18,50 @@ from shiftlake.llm.neardup import near_duplicates
 from shiftlake.llm.packing import packed_documents
 from shiftlake.llm.secretscan import mask_secrets
 from shiftlake.llm.toxicity import fit, score
-from shiftlake.operators.joins import materialize
+from shiftlake.operators.joins import materialize, sized
 from shiftlake.sources.tables import read_table
 
 
-def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``n_chars`` as its text now has it."""
-    size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.select(*[F.when(F.col("text").isNotNull(), size).alias(c) if c == "n_chars" else c for c in columns])
+def _bundled(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that no name clashes with an operator's."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
+def _unbundled(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with ``n_chars`` as the text now has it."""
+    size = F.char_length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": size}
+    return found.select(*[own[c] if c in own else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that score 0.5 or more; the labels teach the classifier and decide nothing else."""
     labels = read_table(spark, root, "labels").where("toxic is not null").select("doc_id", "toxic")
     net = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score(docs, net).where("score < 0.5").select(docs.columns)
+    return _unbundled(score(_bundled(docs), net).where("score < 0.5"), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take long lines that five documents or more hold out of all but one of them."""
-    return _measured(drop_lines(docs, line_bitmaps(docs)), docs.columns)
+    return _unbundled(drop_lines(_bundled(docs), line_bitmaps(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id").select(docs.columns)
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    Of rows that repeat an id and its text one stays; documents without an id all stay.
+    """
+    ids = materialize(near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")))
+    kept = docs.join(sized(ids.where("not kept").select("doc_id")).side(), "doc_id", "left_anti")
+    repeated = sized(ids.where("kept and rows > 1 and doc_id is not null").select("doc_id")).side()
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionAll(once).select(docs.columns)
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets by their kind; all documents stay."""
-    return _measured(mask_secrets(docs), docs.columns)
+    return _unbundled(mask_secrets(_bundled(docs)), docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Space and the control characters 9 to 13; every other character belongs to a word.
@@ -19,6 +19,13 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it as long as ``df`` has such a column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WORD_SPACE))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlake.llm.expressions import WORD_SPACE, ascii_lower, let, lines_of
+from shiftlake.llm.expressions import WORD_SPACE, ascii_lower, let, lines_of, unused_name
 from shiftlake.operators.joins import materialize, sized
 
 LEAST_LENGTH, LEAST_DOCUMENTS = 40, 5
@@ -21,7 +21,8 @@ def line_bitmaps(df: DataFrame, least_length: int = LEAST_LENGTH, least_document
 
     Lines are compared without white space at their ends and with A-Z as a-z. A line of at least
     ``least_length`` code points in at least ``least_documents`` documents is dropped from all but
-    the largest ``key``. Documents that lose nothing have no row.
+    the largest ``key``. Documents that lose nothing have no row, nor have those without a key,
+    which lose no lines. Rows of the same key are copies of one document.
     """
     line = ascii_lower(F.btrim("line", F.lit(WORD_SPACE)))
     lines = df.select(F.col(key).alias("key"), F.posexplode(lines_of(F.col(text).cast("string"))).alias("place", "line"))
@@ -42,8 +43,11 @@ def drop_lines(df: DataFrame, bitmaps: DataFrame, text: str = "text", key: str =
     """``df`` with the bitmaps' lines taken out of ``text``, ``n_lines`` before that and ``n_dropped``.
 
     The lines that stay are joined by line feeds. A null text stays null, as one empty line.
+    Columns of ``df`` named as the two counts are replaced by them.
     """
-    bits = F.transform("dropped", lambda w: F.transform(
+    df = df.drop("n_lines", "n_dropped")
+    dropped, own = unused_name(df, "dropped"), unused_name(df, "marked")
+    bits = F.transform(dropped, lambda w: F.transform(
         F.filter(F.sequence(F.lit(0), F.lit(63)), lambda b: F.getbit(w["bits"], b) == 1), lambda b: (w["word"] * 64 + b).cast("int")
     ))
     lines = lines_of(F.col(text).cast("string"))
@@ -52,12 +56,13 @@ def drop_lines(df: DataFrame, bitmaps: DataFrame, text: str = "text", key: str =
         places = F.array_except(F.sequence(F.lit(0), F.size(held) - 1), F.flatten(bits))
         return F.array_join(F.transform(places, lambda place: held[place]), "\n")
 
-    joined = df.drop("dropped", "n_lines", "n_dropped").join(sized(bitmaps.select(key, "dropped")).side(), key, "left")
-    dropped = F.aggregate("dropped", F.lit(0).cast("long"), lambda total, w: total + F.bit_count(w["bits"]))
+    marks = sized(bitmaps.select(F.col(key).alias(own), F.col("dropped").alias(dropped))).side()
+    joined = df.join(marks, F.col(key) == F.col(own), "left")
+    count = F.aggregate(dropped, F.lit(0).cast("long"), lambda total, w: total + F.bit_count(w["bits"]))
     return joined.select(
-        *[F.when(F.col("dropped").isNull(), F.col(c)).otherwise(let(lines, kept)).alias(c) if c == text else F.col(c) for c in df.columns],
+        *[F.when(F.col(dropped).isNull(), F.col(c)).otherwise(let(lines, kept)).alias(c) if c == text else F.col(c) for c in df.columns],
         F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(dropped, F.lit(0)).alias("n_dropped"),
+        F.coalesce(count, F.lit(0)).alias("n_dropped"),
     )
 
 

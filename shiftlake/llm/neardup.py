@@ -220,13 +220,15 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str
     Two documents link if their sets of ``words``-word shingles have a Jaccard similarity of
     ``percent`` / 100 or more. ``key`` is an integer that names one row. A document without
     words, null texts among them, links with nothing and is kept. ``kept`` marks one document
-    of each component, that of the smallest key.
+    of each component, that of the smallest key, with all rows that repeat this key. A document
+    without a key links only with its exact copies, and is kept if none of them has a key.
     """
     texts = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     signed = materialize(_signed(texts, words))
     same = signed.where("n_shingles > 0").groupBy("mark_a", "mark_b")
     one = materialize(same.agg(F.min("key").alias("first")))
-    nodes = signed.join(one.select(F.col("first").alias("key")), "key")
+    set_of = ["key", "mark_a", "mark_b"]
+    nodes = signed.join(one.withColumnRenamed("first", "key"), set_of).dropDuplicates(set_of)
     spread = nodes.select("key", "n_shingles", F.posexplode(F.arrays_zip("near", "deep")).alias("tree", "at"))
     spread = spread.select("key", "n_shingles", "tree", "at.near", "at.deep")
     shared = materialize(spread.groupBy("tree", "near").count().where("count > 1").drop("count"))
@@ -241,6 +243,5 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str
     first = materialize(one.join(found, "first", "left").select("mark_a", "mark_b", F.coalesce("component", "first").alias("component_id")))
     placed = signed.select("key", "n_shingles", "mark_a", "mark_b").join(first, ["mark_a", "mark_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key"))
-    return placed.select(
-        F.col("key").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("key")).alias("kept")
-    )
+    kept = F.coalesce(component == F.col("key"), component.isNull())
+    return placed.select(F.col("key").alias(key), "n_shingles", component.alias("component_id"), kept.alias("kept"))

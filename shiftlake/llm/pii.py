@@ -95,19 +95,23 @@ def disclosing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
 def find_personal_data(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and ``spans``: (start, kind, end, value) by start, ``kind`` an index of ``KINDS``.
 
-    Places count code points. A null or empty text has no spans.
+    Places count code points. A null or empty text has no spans. Every row has its own result,
+    also where keys are null or repeated.
     """
-    texts = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    spotted = texts.select("key", "text", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    texts = df.select(F.col(key).alias("own"), F.col(text).cast("string").alias("text"))
+    # Rows are told apart by key and text together, as 128 bits.
+    mark = F.struct(F.xxhash64("own", "text").alias("a"), F.xxhash64(F.lit(1), "own", "text").alias("b"))
+    texts = texts.select("own", "text", mark.alias("key"))
+    spotted = texts.select("own", "key", "text", entity_spans(F.col("text")).alias("spans"))
     near = F.transform("spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("entity"), terms_beside(F.col("text"), s).alias("terms")))
-    entities = materialize(spotted.select("key", "spans", near.alias("beside")))
+    entities = materialize(spotted.select("own", "key", "spans", near.alias("beside")))
     terms = disclosing_terms(texts, entities).groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     marked = texts.join(sized(terms).side(), "key")
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    others = materialize(marked.select("key", spans_of(F.col("text"), pattern, KINDS.index("term")).alias("spans")))
-    found = entities.select("key", "spans").unionAll(others).groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
-    none = F.array().cast(f"array<{SPAN}>")
-    return texts.select("key").join(found, "key", "left").select(F.col("key").alias(key), F.coalesce("spans", none).alias("spans"))
+    others = marked.select("key", spans_of(F.col("text"), pattern, KINDS.index("term")).alias("others"))
+    others = sized(others.groupBy("key").agg(F.any_value("others").alias("others")))
+    spans = F.when(F.col("others").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", "others")))
+    return entities.select("own", "key", "spans").join(others.side(), "key", "left").select(F.col("own").alias(key), spans.alias("spans"))
 
 
 def generalise(text: Column, spans: Column) -> Column:

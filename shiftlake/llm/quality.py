@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.llm.expressions import let, lines_of, words_of
+from shiftlake.llm.expressions import let, lines_of, unused_name, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 LEAST_WORDS, MOST_REPEATED_PERCENT, MOST_LOST_PERCENT = 50, 50, 40
@@ -74,13 +74,16 @@ def repeated_lines(text: Column) -> Column:
 def clean_lines(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` with the failing lines taken out of ``text``, and ``lost_percent`` of its characters.
 
-    A null text stays null and loses nothing; so does an empty one.
+    A null text stays null and loses nothing; so does an empty one. A column of ``df`` named
+    ``lost_percent`` is replaced.
     """
+    df = df.drop("lost_percent")
+    cleaned = unused_name(df, "cleaned")
     stays = F.array_join(F.filter(lines_of(F.col(text)), lambda line: ~line_fails(line)), "\n")
     size = F.char_length(text)
-    return df.withColumn("cleaned", F.when(F.col(text).isNotNull(), stays)).select(
-        *[F.col("cleaned").alias(c) if c == text else F.col(c) for c in df.columns],
-        F.coalesce(F.when(size > 0, 100 * (size - F.char_length("cleaned")) / size), F.lit(0.0)).alias("lost_percent"),
+    return df.withColumn(cleaned, F.when(F.col(text).isNotNull(), stays)).select(
+        *[F.col(cleaned).alias(c) if c == text else F.col(c) for c in df.columns],
+        F.coalesce(F.when(size > 0, 100 * (size - F.char_length(cleaned)) / size), F.lit(0.0)).alias("lost_percent"),
     )
 
 

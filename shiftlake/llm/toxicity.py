@@ -226,7 +226,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: i
 
 
 def score(df: DataFrame, net: dict, text: str = "text") -> DataFrame:
-    """``df`` with ``score``, from 0 to 1 by the text alone; a null text scores as an empty one."""
+    """``df`` with ``score``, from 0 to 1 by the text alone; a null text scores as an empty one.
+
+    A column of ``df`` named ``score`` is replaced.
+    """
+    df = df.drop("score")
     shared = df.sparkSession.sparkContext.broadcast(net)
     place = df.columns.index(text)
 

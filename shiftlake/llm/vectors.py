@@ -120,6 +120,8 @@ def near_vectors(df: DataFrame, threshold: float = 0.9, vector: str = "embedding
 
     Two vectors link if their cosine is ``threshold`` or more. Null, empty and zero vectors and
     those with a null or non-finite component link with nothing, nor do vectors of different sizes.
+    Repeated rows are vectors of their own, which link. A vector without a key links with its
+    exact copies and what they link with; if none of them has a key, with them alone.
     """
     values = df.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -127,8 +129,8 @@ def near_vectors(df: DataFrame, threshold: float = 0.9, vector: str = "embedding
     marks = [F.when(usable, F.xxhash64(F.lit(seed), "vector")).alias(f"mark_{seed}") for seed in (0, 1)]
     rows = materialize(values.select("key", F.when(usable, F.col("vector")).alias("vector"), *marks))
     same = rows.where("mark_0 is not null").groupBy("mark_0", "mark_1")
-    classes = materialize(same.agg(F.min("key").alias("first"), F.count("*").alias("copies")))
-    nodes = rows.join(classes.select(F.col("first").alias("key"), "copies"), "key").select("key", "copies", "vector")
+    classes = materialize(same.agg(F.min("key").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")))
+    nodes = classes.where("first is not null").select(F.col("first").alias("key"), "copies", "vector")
     count = max(1, -(-classes.count() // TILE_ROWS))
     found = _compare(_tiles(nodes, count), count, threshold)
     components = connected_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
@@ -138,6 +140,7 @@ def near_vectors(df: DataFrame, threshold: float = 0.9, vector: str = "embedding
         settled.select("mark_0", "mark_1", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first").alias("component"))
     )
     component = F.coalesce("component", "key")
+    kept = F.coalesce(component == F.col("key"), component.isNull())
     return rows.select("key", "mark_0", "mark_1").join(settled, ["mark_0", "mark_1"], "left").select(
-        F.col("key").alias(key), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("key")).alias("kept")
+        F.col("key").alias(key), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), kept.alias("kept")
     )
