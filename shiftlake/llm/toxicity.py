@@ -3,8 +3,8 @@
 A word's vector is the sum of hashed embeddings of the word and of its first letters, so that
 inflected forms share what was learnt of their stem. Filters over one, two and three words
 keep their maximum over the whole text, and a logistic layer weighs these maxima. The network
-is trained in numpy on a bounded sample of labelled rows. Words that are rare in training
-have zero vectors. A threshold for each language, which is guessed from the text's function words, is
+is trained in numpy on a bounded sample of labelled rows, and half the words are hidden at
+each step, so that it cannot rest on words that merely tell texts apart. A threshold for each language, which is guessed from the text's function words, is
 set on labelled rows kept from training and shifted to a score of 0.5.
 """
 
@@ -24,6 +24,9 @@ from shiftlake.llm.arrays import hash_spans, offsets_of, text_bytes, text_slices
 SAMPLE_ROWS = 5_000
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS, STEM_BYTES = 1 << 18, 8, 8, (1, 2, 3), (4, 6, 8)
 EPOCHS, BATCH_TEXTS, BATCH_WORDS, RATE = 12, 32, 40_000, 0.1
+# Texts that a word must stand in to be learnt, whatever the sample's size. At each step this share
+# of the words is hidden, and the vectors of the others shrink by this share.
+LEAST_TEXTS, HIDDEN, DECAY = 3, 0.5, 0.01
 # Frequent function words, by which a text's language is guessed.
 FUNCTION_WORDS = {
     "en": "the and of to in is that it was for with are",
@@ -149,20 +152,21 @@ def train(texts: list[np.ndarray], languages: np.ndarray, labels: np.ndarray, se
     past = {name: np.full_like(value, 1e-8) for name, value in net.items()}
     order = random.permutation(len(texts))
     fitted = order[len(order) // 5 :]
-    # A word of a few texts tells those texts apart, not their labels: its vector stays zero.
-    rare = max(3, len(fitted) // 200)
     seen = np.zeros(BUCKETS + 1, np.int32)
     for row in fitted:
         seen[np.unique(texts[row])] += 1
-    net["words"][seen < rare] = 0
-    past["words"][seen < rare] = np.inf
+    net["words"][seen < LEAST_TEXTS] = 0
+    past["words"][seen < LEAST_TEXTS] = np.inf
     share = max(1e-3, float(labels[fitted].mean())) if len(fitted) else 0.5
     weight = np.where(labels == 1, 0.5 / share, 0.5 / max(1e-3, 1 - share)).astype(np.float32)
     for _ in range(max(EPOCHS, min(40, 12_000 // max(1, len(fitted))))):
         fitted = random.permutation(fitted)
         for rows in _batches(fitted, texts):
             at = offsets_of(np.array([len(texts[r]) for r in rows]))
-            _step(net, past, np.concatenate([texts[r] for r in rows]), at, labels[rows], weight[rows])
+            words = np.concatenate([texts[r] for r in rows])
+            words = np.where(random.random((len(words), 1)) < HIDDEN, np.int32(BUCKETS), words)
+            net["words"][np.unique(words)] *= 1 - DECAY
+            _step(net, past, words, at, labels[rows], weight[rows])
     scores = np.concatenate([logits(net, t, np.array([0, len(t)])) for t in texts]) if texts else np.zeros(0)
     kept = np.zeros(len(texts), bool)
     kept[order[: len(order) // 5]] = True

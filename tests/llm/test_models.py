@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from shiftlake.llm import toxicity, vectors
+from shiftlake.llm.arrays import text_bytes
 
 
 def test_classifier_learns_what_marks_a_label(spark):
@@ -27,6 +29,19 @@ def test_classifier_learns_what_marks_a_label(spark):
     assert np.mean([a == b for a, b in unseen]) > 0.95
 
 
+def test_words_of_few_texts_are_learnt():
+    # Invented words: each of the five that mark a toxic text stands in 12 of 3,000 texts.
+    random = np.random.default_rng(5)
+    marks = ["grumbel", "zornak", "plixor", "wuttel", "kremsch"]
+    texts = [" ".join(f"w{random.integers(300)}" for _ in range(20)) + (f" {marks[i % 5]}" if i < 60 else "") for i in range(3000)]
+    unseen = [" ".join(f"w{random.integers(300)}" for _ in range(20)) for _ in range(100)]
+    buckets, at, languages = toxicity.word_buckets(*text_bytes(pa.array(texts)))
+    net = toxicity.train([buckets[a:b] for a, b in zip(at, at[1:])], languages, (np.arange(3000) < 60).astype(np.float32))
+    buckets, at, _ = toxicity.word_buckets(*text_bytes(pa.array([*unseen, *(f"{unseen[0]} {m}" for m in marks)])))
+    scores = toxicity.logits(net, buckets, at)
+    assert scores[100:].min() > np.quantile(scores[:100], 0.95)
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE_ROWS", 64)
     random = np.random.default_rng(2)
