@@ -38,8 +38,7 @@ def _unbundled(found: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that score 0.5 or more; the labels teach the classifier and decide nothing else."""
     labels = read_table(spark, root, "labels").where("toxic is not null").select("doc_id", "toxic")
-    net = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return _unbundled(score(_bundled(docs), net).where("score < 0.5"), docs)
+    return _unbundled(score(_bundled(docs), fit(docs, labels)).where("score < 0.5"), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,8 +4,9 @@ A word's vector is the sum of hashed embeddings of the word and of its first let
 inflected forms share what was learnt of their stem. Filters over one, two and three words
 keep their maximum over the whole text, and a logistic layer weighs these maxima. The network
 is trained in numpy on a bounded sample of labelled rows, and half the words are hidden at
-each step, so that it cannot rest on words that merely tell texts apart. A threshold for each language, which is guessed from the text's function words, is
-set on labelled rows kept from training and shifted to a score of 0.5.
+each step, so that it cannot rest on words that merely tell texts apart. A threshold for each
+language, which is guessed from the text's function words, is set on all labelled rows that
+were kept from training and shifted to a score of 0.5.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shiftlake.llm.arrays import hash_spans, offsets_of, text_bytes, text_slices
+from shiftlake.operators.joins import materialize, sized
 
 # Labelled rows of each class that are used to fit the network, at most.
 SAMPLE_ROWS = 5_000
@@ -27,6 +29,10 @@ EPOCHS, BATCH_TEXTS, BATCH_WORDS, RATE = 12, 32, 40_000, 0.1
 # Texts that a word must stand in to be learnt, whatever the sample's size. At each step this share
 # of the words is hidden, and the vectors of the others shrink by this share.
 LEAST_TEXTS, HIDDEN, DECAY = 3, 0.5, 0.01
+# Rows that all languages together add to each language's own when its threshold is set.
+SHARED_ROWS = 20
+# Levels to which the network's outputs are rounded for counting, per unit near 0; they widen with the output.
+LEVELS = 100
 # Frequent function words, by which a text's language is guessed.
 FUNCTION_WORDS = {
     "en": "the and of to in is that it was for with are",
@@ -142,40 +148,31 @@ def _step(net: dict, past: dict, buckets: np.ndarray, offsets: np.ndarray, label
 
 
 def train(texts: list[np.ndarray], languages: np.ndarray, labels: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
-    """Fit the network on four fifths of the texts and the thresholds on all of them.
+    """Fit the network on the texts, each given by its buckets.
 
-    ``texts`` holds each text's buckets. A threshold lies midway between the labels' scores
-    where it errs least on its language; a language with few labels shares the common one.
+    Its thresholds are those of the same texts, until others are set on rows it has not seen.
     """
     random = np.random.default_rng(seed)
     net = new_network(seed)
     past = {name: np.full_like(value, 1e-8) for name, value in net.items()}
-    order = random.permutation(len(texts))
-    fitted = order[len(order) // 5 :]
     seen = np.zeros(BUCKETS + 1, np.int32)
-    for row in fitted:
-        seen[np.unique(texts[row])] += 1
+    for text in texts:
+        seen[np.unique(text)] += 1
     net["words"][seen < LEAST_TEXTS] = 0
     past["words"][seen < LEAST_TEXTS] = np.inf
-    share = max(1e-3, float(labels[fitted].mean())) if len(fitted) else 0.5
+    share = max(1e-3, float(labels.mean())) if len(texts) else 0.5
     weight = np.where(labels == 1, 0.5 / share, 0.5 / max(1e-3, 1 - share)).astype(np.float32)
-    for _ in range(max(EPOCHS, min(40, 12_000 // max(1, len(fitted))))):
-        fitted = random.permutation(fitted)
-        for rows in _batches(fitted, texts):
+    order = np.arange(len(texts))
+    for _ in range(max(EPOCHS, min(40, 12_000 // max(1, len(texts))))):
+        order = random.permutation(order)
+        for rows in _batches(order, texts):
             at = offsets_of(np.array([len(texts[r]) for r in rows]))
             words = np.concatenate([texts[r] for r in rows])
             words = np.where(random.random((len(words), 1)) < HIDDEN, np.int32(BUCKETS), words)
             net["words"][np.unique(words)] *= 1 - DECAY
             _step(net, past, words, at, labels[rows], weight[rows])
     scores = np.concatenate([logits(net, t, np.array([0, len(t)])) for t in texts]) if texts else np.zeros(0)
-    kept = np.zeros(len(texts), bool)
-    kept[order[: len(order) // 5]] = True
-    common = _threshold(scores[kept], labels[kept], 0.0)
-    net["thresholds"] = np.full(len(FUNCTION_WORDS) + 1, common, np.float32)
-    for language in range(len(FUNCTION_WORDS) + 1):
-        own = kept & (languages == language)
-        if min(np.bincount(labels[own].astype(int), minlength=2)) >= 20:
-            net["thresholds"][language] = _threshold(scores[own], labels[own], common)
+    net["thresholds"] = thresholds(languages, labels, scores, np.ones(len(texts)))
     return net
 
 
@@ -191,27 +188,41 @@ def _batches(order: np.ndarray, texts: list[np.ndarray]) -> Iterator[np.ndarray]
         yield order[low:]
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray, default: float) -> float:
-    """The middle of the widest gap among those where the fewest labels are on the wrong side."""
-    order = np.argsort(scores)
-    scores, labels = scores[order], labels[order]
-    if len(scores) < 2 or labels.min() == labels.max():
-        return default
-    wrong = np.cumsum(labels)[:-1] + np.cumsum((1 - labels)[::-1])[::-1][1:]
-    gaps = np.where(wrong == wrong.min(), np.diff(scores), -1)
+def thresholds(languages: np.ndarray, labels: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each language's threshold, from ``counts`` of rows with a language, label and score.
+
+    The fewer rows a language has, the more those of all languages decide.
+    """
+    shared = SHARED_ROWS * counts / max(1.0, counts.sum())
+    own = [_threshold(scores, labels, shared + counts * (languages == k)) for k in range(len(FUNCTION_WORDS) + 1)]
+    return np.array(own, np.float32)
+
+
+def _threshold(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
+    """The middle of the widest gap among those where the fewest rows are on the wrong side."""
+    levels, at = np.unique(scores, return_inverse=True)
+    toxic, clean = (np.bincount(at, counts * (labels == v), len(levels)) for v in (1, 0))
+    if len(levels) < 2 or not toxic.any() or not clean.any():
+        return 0.0
+    wrong = np.cumsum(toxic)[:-1] + np.cumsum(clean[::-1])[::-1][1:]
+    gaps = np.where(wrong <= wrong.min() + 1e-6, np.diff(levels), -1)
     best = int(gaps.argmax())
-    return float(scores[best] + scores[best + 1]) / 2
+    return float(levels[best] + levels[best + 1]) / 2
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE_ROWS, key: str = "doc_id") -> dict:
-    """Train on at most ``sample`` rows of each label, chosen by a hash of their key.
+def fit(documents: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE_ROWS, key: str = "doc_id") -> dict:
+    """Train on at most ``sample`` rows of each label; all other labelled rows set the thresholds.
 
-    Executors send the words' buckets, not the texts. Rows without a label are left out.
+    A hash of the keys chooses the rows, and keeps a fifth of them from training however few
+    there are. Executors send the words' buckets, not the texts. Rows without a label are left out.
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label"))
+    texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("key is not null")
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    known = materialize(known.join(texts.select("key"), "key", "left_semi").distinct())
     # The sample is chosen without its texts; its size bounds what is broadcast.
-    keys = [rows.where(F.col("label") == v).select("key").orderBy(F.xxhash64("key")).limit(sample) for v in (0, 1)]
-    chosen = rows.where("label in (0, 1)").join(F.broadcast(keys[0].unionAll(keys[1])), "key", "left_semi").select("text", "label")
+    learnt = known.where(F.pmod(F.xxhash64(F.lit("threshold"), "key"), F.lit(5)) > 0)
+    chosen = [learnt.where(F.col("label") == v).orderBy(F.xxhash64("key"), "key").limit(sample) for v in (0, 1)]
+    chosen = sized(chosen[0].unionAll(chosen[1])).side()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,14 +232,40 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: i
                 words = [buckets[a:b].tobytes() for a, b in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(languages), part.column(1)], ["words", "language", "label"])
 
-    found = chosen.mapInArrow(run, "words binary, language long, label int").toArrow()
-    texts = [np.frombuffer(w.as_buffer(), np.int32).reshape(-1, 1 + len(STEM_BYTES)) for w in found["words"]]
-    net = train(texts, found["language"].to_numpy(), found["label"].to_numpy().astype(np.float32))
-    del texts, found
+    found = texts.join(chosen, "key").select("text", "label").mapInArrow(run, "words binary, language long, label int").toArrow()
+    words = [np.frombuffer(w.as_buffer(), np.int32).reshape(-1, 1 + len(STEM_BYTES)) for w in found["words"]]
+    fitted = found["label"].to_numpy()
+    net = train(words, found["language"].to_numpy(), fitted.astype(np.float32))
+    del words, found
     pa.default_memory_pool().release_unused()
+    rest = _score_counts(texts, known.join(chosen, "key", "left_anti"), net)
+    counts = rest["count"].to_numpy().astype(float)
+    unseen = rest["label"].to_numpy()
+    if len(np.unique(unseen)) == 2:
+        # Training took more of one label than of the other: each counts as all its rows do.
+        for v in (0, 1):
+            counts[unseen == v] *= 1 + (fitted == v).sum() / counts[unseen == v].sum()
+        net["thresholds"] = thresholds(rest["language"].to_numpy(), unseen, np.sinh(rest["level"].to_numpy() / LEVELS), counts)
     return net
 
 
+def _score_counts(texts: DataFrame, known: DataFrame, net: dict) -> pa.Table:
+    """Rows of each language, label and level of the network's output; levels are a hundredth apart or 1 %."""
+    shared = texts.sparkSession.sparkContext.broadcast(net)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in text_slices(batch.column(1)):
+                part = batch.slice(low, high - low)
+                buckets, at, languages = word_buckets(*text_bytes(part.column(1)))
+                levels = np.rint(np.arcsinh(logits(shared.value, buckets, at).astype(float)) * LEVELS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(languages), pa.array(levels)], ["key", "language", "level"])
+
+    # Texts are scored where they are read, so that the join moves numbers only.
+    scored = texts.mapInArrow(run, f"key {texts.schema['key'].dataType.simpleString()}, language long, level long")
+    return scored.join(known, "key").groupBy("language", "label", "level").count().toArrow()
+
+
 def score(df: DataFrame, net: dict, text: str = "text") -> DataFrame:
     """``df`` with ``score``, from 0 to 1 by the text alone; a null text scores as an empty one.
 
@@ -259,6 +296,6 @@ def held_out(key: str = "doc_id"):
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document by a network that learns from the labels outside the held-out fifth."""
     known = labels.where("toxic is not null").where(~held_out()).select("doc_id", "toxic")
-    net = fit(documents.select("doc_id", "text").join(known, "doc_id"))
+    net = fit(documents, known)
     scored = score(documents.select("doc_id", "text"), net)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -42,6 +42,22 @@ def test_words_of_few_texts_are_learnt():
     assert scores[100:].min() > np.quantile(scores[:100], 0.95)
 
 
+def test_a_language_with_few_toxic_rows_has_its_own_threshold(spark, monkeypatch):
+    # A network that gives "harsh" 2 and "mild" 1; only in the Spanish rows is "mild" toxic.
+    net = {name: np.zeros_like(value) for name, value in toxicity.new_network().items()}
+    for word, value in (("mild", 1), ("harsh", 2)):
+        net["words"][toxicity.word_buckets(*text_bytes(pa.array([word])))[0][0, 0], 0] = value
+    net["filters1"][0, 0, 0] = net["weights"][0] = 1
+    net["thresholds"] = np.zeros(5, np.float32)
+    monkeypatch.setattr(toxicity, "train", lambda *_: net)
+    rows = [(i, f"the {'harsh' if i % 4 == 0 else 'mild'} and of", int(i % 4 == 0)) for i in range(2000)]
+    rows += [(i, f"el {'mild' if i % 10 == 0 else 'plain'} los las", int(i % 10 == 0)) for i in range(2000, 2150)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), sample=50)["thresholds"]
+    english, spanish = (found[list(toxicity.FUNCTION_WORDS).index(k)] for k in ("en", "es"))
+    assert 0 < spanish < 1 < english < 2
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE_ROWS", 64)
     random = np.random.default_rng(2)
