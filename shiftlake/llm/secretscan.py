@@ -26,12 +26,16 @@ COUNTED = 6
 
 
 class Rule(NamedTuple):
-    """``head`` and then as many ``tail`` characters as there are, but ``least`` of them."""
+    """``head`` and then as many ``tail`` characters as there are, but ``least`` of them.
+
+    The match of a ``block`` rule is a key's first line; the span goes on to the key's end.
+    """
 
     kind: str
     head: str
     tail: str
     least: int
+    block: bool = False
 
 
 def either_case(text: str) -> str:
@@ -46,7 +50,14 @@ RULES = (
     Rule("github", "gh[pousr]_", "[A-Za-z0-9]", 36),
     Rule("slack", "xox[abprs]-", "[A-Za-z0-9-]", 10),
     Rule("jwt", "eyJ[A-Za-z0-9_-]+[.]eyJ[A-Za-z0-9_-]+[.]", "[A-Za-z0-9_-]", 8),
-    Rule("private_key", "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY----", "-", 1),
+    Rule("private_key", "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY----", "-", 1, block=True),
+)
+# Between a key's lines: line ends, also escaped ones, with indents, quotes and the like.
+_BREAK = rb"(?:[\s\"'+,>#*]|\\+[nrt])++"
+# A key without a last line: header fields, then runs of base64 that end their line or are long.
+KEY_LINES = re.compile(
+    rb"(?:" + _BREAK + rb"(?:Proc-Type|DEK-Info|Version|Comment|Subject): [^\r\n\\]*+)*+"
+    rb"(?:" + _BREAK + rb"(?:[A-Za-z0-9+/=]{40,}+|[A-Za-z0-9+/=]++(?=[ \t\"',+]*+(?:[\r\n\\]|\Z))))*+"
 )
 
 
@@ -54,6 +65,14 @@ def _machine(rules: tuple[Rule, ...]) -> dict[str, np.ndarray]:
     return compile_patterns([f"{r.head}{r.tail}{{{min(r.least, COUNTED)}}}" for r in rules])
 
 
+def block_end(text: bytes, start: int, end: int) -> int:
+    """Where the key ends whose first line is ``text[start:end]``: behind its last line, or its base64."""
+    following = text.find(b"-----BEGIN ", end)
+    last = text[start:end].replace(b"BEGIN", b"END", 1).rstrip(b"-") + b"-----"
+    at = text.find(last, end, following if following >= 0 else len(text))
+    return at + len(last) if at >= 0 else KEY_LINES.match(text, end).end()
+
+
 def find_spans(machine: dict, rules: tuple[Rule, ...], data: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int, int, int]]]:
     """(start, rule, end) of all matches in each text, in order, counted in code points."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(offsets) - 1)]
@@ -69,6 +88,7 @@ def find_spans(machine: dict, rules: tuple[Rule, ...], data: np.ndarray, offsets
     exact = [re.compile(f"{r.head}({r.tail}+)".encode()) for r in rules]
     before = offsets_of((data & 0xC0) != 0x80)  # code points before each byte
     texts = np.searchsorted(offsets, starts[lanes], "right") - 1
+    whole, held = b"", -1
     for lane, text in zip(lanes.tolist(), texts.tolist()):
         begin = int(starts[lane])
         part = data[begin : begin + lengths[lane]].tobytes()
@@ -76,7 +96,13 @@ def find_spans(machine: dict, rules: tuple[Rule, ...], data: np.ndarray, offsets
             if hits[lane] >> k & 1:
                 for match in pattern.finditer(part):
                     if len(match[1]) >= rule.least:
-                        low, high = before[[begin + match.start(), begin + match.end()]] - before[offsets[text]]
+                        start, end = begin + match.start(), begin + match.end()
+                        if rule.block:
+                            first = int(offsets[text])
+                            if held != text:
+                                whole, held = data[first : offsets[text + 1]].tobytes(), text
+                            end = first + block_end(whole, start - first, end - first)
+                        low, high = before[[start, end]] - before[offsets[text]]
                         found[text].append((int(low), k, int(high)))
     for spans in found:
         spans.sort()
