@@ -1,8 +1,8 @@
 """Personal data by pattern, and the terms that reveal it by how they occur together.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Over the whole
-corpus each word is then judged by the entities it stands beside: a word that is mostly seen in
-documents where it is next to one and the same entity discloses that entity even where the
+corpus each word is then judged by the entities it shares documents with: a word that is mostly
+seen in documents that hold one and the same entity discloses that entity even where the
 entity itself was removed, so it is marked too. All steps are Spark expressions and joins.
 """
 
@@ -21,10 +21,10 @@ ADDRESS = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-# A term: a word of four letters or digits or more, within so many characters of an entity.
-TERM, BESIDE = r"[\p{L}\p{N}]{4,}", 40
-# A term discloses an entity that is beside it in this share of the term's documents, and in
-# this many at least.
+# A term: a word of so many letters or digits or more.
+TERM_CHARS = 4
+# A term discloses an entity that is in this share of the term's documents, and in this many
+# of them at least.
 DISCLOSURE, LEAST_DOCUMENTS = 0.5, 3
 
 SPAN = "struct<start:bigint,kind:int,end:bigint,value:string>"
@@ -64,31 +64,33 @@ def entity_spans(text: Column) -> Column:
     return F.sort_array(found)
 
 
-def terms_beside(text: Column, span: Column) -> Column:
-    """The distinct terms near a span; words that the window may have cut are left out."""
-    low = F.greatest(span["start"] - BESIDE, F.lit(0))
-    before = F.substring(text, (low + 1).cast("int"), (span["start"] - low).cast("int"))
-    after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(BESIDE))
-    near = F.concat(
-        F.regexp_extract_all(before, F.lit(rf"(?<=[^\p{{L}}\p{{N}}]){TERM}"), F.lit(0)),
-        F.regexp_extract_all(after, F.lit(rf"{TERM}(?=[^\p{{L}}\p{{N}}])"), F.lit(0)),
-    )
-    return F.array_distinct(near)
+def _terms(text: Column, between: str = r"[^\p{L}\p{N}]+") -> Column:
+    """The distinct terms of a text; a null text has none."""
+    words = F.array_distinct(F.split(F.coalesce(text, F.lit("")), between, -1))
+    return F.filter(words, lambda word: F.char_length(word) >= TERM_CHARS)
 
 
 def disclosing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
     """(key, term) for every document that holds a disclosing term.
 
-    ``texts`` has (key, text), ``entities`` (key, beside) with an (entity, terms) pair for each span.
+    ``texts`` has (key, text), ``entities`` a (key, entity) row for each entity of a document.
     """
-    pairs = entities.select("key", F.explode("beside").alias("near")).select("key", "near.entity", F.explode("near.terms").alias("term")).distinct()
-    together = pairs.groupBy("term", "entity").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_DOCUMENTS)
-    candidates = sized(together.groupBy("term").agg(F.max("together").alias("together")))
-    words = F.array_distinct(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{N}]+", -1))
-    held = texts.select("key", F.explode(words).alias("term"))
-    # Common words are candidates too: count before joining, so that their documents are never listed.
-    counts = held.groupBy("term").agg(F.count("*").alias("documents")).join(candidates.side(), "term")
-    disclosing = sized(counts.where(F.col("together") >= DISCLOSURE * F.col("documents")).select("term"))
+    pairs = entities.distinct()
+    often = pairs.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") >= LEAST_DOCUMENTS)
+    pairs = sized(pairs.join(sized(often).side(), "entity"))
+    most = F.broadcast(pairs.df.agg(F.max("of_entity").alias("most")))
+    held = texts.select("key", F.explode(_terms(F.col("text"))).alias("term"))
+    # Terms too rare or too common to disclose any entity go before terms and entities meet.
+    counts = held.groupBy("term").agg(F.count("*").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS)
+    counts = sized(counts.join(most, DISCLOSURE * F.col("documents") <= F.col("most")).drop("most"))
+    # An entity's own letters and digits are no terms beside it.
+    marks = "|".join(KINDS[:-1])
+    others = _terms(generalise(F.col("text"), entity_spans(F.col("text"))), rf"(?:\[(?:{marks})\]|[^\p{{L}}\p{{N}}])+")
+    near = texts.join(sized(pairs.df.select("key").distinct()).side(), "key", "left_semi").distinct()
+    near = near.select("key", F.explode(others).alias("term")).join(counts.side(), "term")
+    share = DISCLOSURE * F.col("documents")
+    together = near.join(pairs.side(), "key").where(share <= F.col("of_entity")).groupBy("term", "entity", "documents").agg(F.count("*").alias("together"))
+    disclosing = sized(together.where((F.col("together") >= LEAST_DOCUMENTS) & (F.col("together") >= share)).select("term").distinct())
     return held.join(disclosing.side(), "term").select("key", "term")
 
 
@@ -102,10 +104,9 @@ def find_personal_data(df: DataFrame, text: str = "text", key: str = "doc_id") -
     # Rows are told apart by key and text together, as 128 bits.
     mark = F.struct(F.xxhash64("own", "text").alias("a"), F.xxhash64(F.lit(1), "own", "text").alias("b"))
     texts = texts.select("own", "text", mark.alias("key"))
-    spotted = texts.select("own", "key", "text", entity_spans(F.col("text")).alias("spans"))
-    near = F.transform("spans", lambda s: F.struct(F.xxhash64(s["value"]).alias("entity"), terms_beside(F.col("text"), s).alias("terms")))
-    entities = materialize(spotted.select("own", "key", "spans", near.alias("beside")))
-    terms = disclosing_terms(texts, entities).groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    entities = materialize(texts.select("own", "key", entity_spans(F.col("text")).alias("spans")))
+    values = F.explode(F.transform("spans", lambda s: F.xxhash64(s["value"])))
+    terms = disclosing_terms(texts.select("key", "text"), entities.select("key", values.alias("entity"))).groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     marked = texts.join(sized(terms).side(), "key")
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     others = marked.select("key", spans_of(F.col("text"), pattern, KINDS.index("term")).alias("others"))
