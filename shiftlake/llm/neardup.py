@@ -1,8 +1,8 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by banded MinHash signatures.
 
-A signature of a document's shingles is read in several orders; each order is a tree, in which
-documents that share the first values are a region. Regions of many documents are taken at a
-greater depth, where more values agree. Within a region documents are compared on their full
+A signature of a document's shingles is cut into bands, called trees here; documents whose values
+in a band are all equal are a region. Regions of many documents are split by the next band's
+values too. Within a region documents are compared on their full
 shingle sets, in signature order, and only while they are in different groups: a region of
 copies is settled by a few comparisons each. Only the links that join groups are returned.
 
