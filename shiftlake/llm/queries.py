@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlake.llm import bpe, linededup, neardup, packing, pii, quality, secretscan, sharding, toxicity, vectors
+from shiftlake.llm import (
+    bpe, divergence, infill, leakage, linededup, neardup, packing, pii, quality, secretscan, sharding, toxicity, vectors,
+)
 from shiftlake.sources.tables import read_table
 
 
@@ -56,3 +58,18 @@ def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data or terms that disclose it."""
     return pii.personal_data_report(read_table(spark, root, "documents"))
+
+
+def filled_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged so that its middle comes last, and restored."""
+    return infill.infill_report(read_table(spark, root, "documents"))
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def leaked_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items."""
+    return leakage.contamination_report(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
