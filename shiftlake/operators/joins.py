@@ -13,54 +13,40 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftlake.session import checkpoint_root
 
 # Largest derived side that is broadcast to every executor: at most this many
-# rows, and at most this many bytes as estimated from the row count and the
-# schema's column widths.
+# rows, and at most this many bytes as measured over its values.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def _width(dtype: T.DataType) -> int:
-    """Estimated bytes of one value (text and nested values as Spark's planner estimates them)."""
-    if isinstance(dtype, (T.BooleanType, T.ByteType)):
-        return 1
-    if isinstance(dtype, (T.ShortType,)):
-        return 2
-    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
-        return 4
-    if isinstance(dtype, T.DecimalType):
-        return 8 if dtype.precision <= 18 else 16
-    if isinstance(dtype, T.StructType):
-        return sum(_width(f.dataType) for f in dtype.fields)
-    if isinstance(dtype, (T.ArrayType, T.MapType)):
-        return 100
+def value_bytes(name: str, dtype: T.DataType) -> Column:
+    """Bytes that one value of column ``name`` takes: texts and nested values by their content."""
+    column = F.col(f"`{name}`")
     if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return 20
-    return 8
-
-
-def row_bytes(df: DataFrame) -> int:
-    """Estimated bytes of one row: the width of every column plus row overhead."""
-    return 8 + sum(_width(field.dataType) for field in df.schema.fields)
+        return 16 + F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return 16 + 2 * F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+    return F.lit(16 if isinstance(dtype, T.DecimalType) else 8)
 
 
 @dataclass
 class Sized:
-    """A materialised DataFrame with its exact row count."""
+    """A materialised DataFrame with its exact row count and the measured bytes of its values."""
 
     df: DataFrame
     rows: int
     limit: int = BROADCAST_ROW_LIMIT
+    bytes: int = 0
 
     @property
     def small(self) -> bool:
-        return self.rows <= self.limit and self.rows * row_bytes(self.df) <= BROADCAST_BYTE_LIMIT
+        return self.rows <= self.limit and self.bytes <= BROADCAST_BYTE_LIMIT
 
     def side(self) -> DataFrame:
         """The DataFrame, with a broadcast hint when its checked size allows it."""
@@ -84,7 +70,9 @@ def materialize(df: DataFrame, partition_by=()) -> DataFrame:
 
 
 def sized(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Sized:
-    """Materialise ``df`` in the shared checkpoint folder and count it."""
+    """Materialise ``df`` in the shared checkpoint folder, count it and measure its values."""
     checkpoint_root(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    return Sized(stored, stored.count(), limit)
+    width = sum((value_bytes(f.name, f.dataType) for f in stored.schema.fields), F.lit(8))
+    found = stored.agg(F.count("*").alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return Sized(stored, found["rows"], limit, found["bytes"])

@@ -140,16 +140,13 @@ def test_median_offsets_odd_and_even(spark):
     assert got == {"1": (3, -1.0), "2": (4, 0.5)}
 
 
-def test_broadcast_check_counts_bytes_as_well_as_rows(spark):
-    from shiftlake.operators.joins import BROADCAST_BYTE_LIMIT, Sized, row_bytes
-
-    narrow = spark.createDataFrame([], "entry_id string")
-    wide = spark.createDataFrame([], ", ".join(f"c{i} string" for i in range(40)))
-    assert Sized(narrow, 1_000_000).small
-    assert not Sized(narrow, 1_000_001).small
-    rows = BROADCAST_BYTE_LIMIT // row_bytes(wide) + 1
-    assert rows < 1_000_000 and not Sized(wide, rows).small
-    assert Sized(wide, rows - 1).small
+def test_broadcast_check_measures_values_as_well_as_rows(spark, monkeypatch):
+    from shiftlake.operators import joins
+
+    few = spark.createDataFrame([(1, "x" * 500, ["y" * 500] * 4)] * 10, "id int, text string, texts array<string>")
+    assert joins.sized(few).small and not joins.sized(few, limit=9).small
+    monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 25_000)
+    assert joins.sized(few.drop("texts")).small and not joins.sized(few).small
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
