@@ -145,7 +145,7 @@ def iterative_sigma_screen(shifts: DataFrame, residues=AMINO_ACIDS, sigma: float
     rounds = 0
     while True:
         kept = drop_entries(partials, excluded)
-        stats = merged_stats(kept)
+        stats = sized(merged_stats(kept))
         bounds = sigma_bounds(stats.df, sigma)
         bounds = F.broadcast(bounds) if stats.small else bounds
         beyond = kept.join(bounds, (F.col("comp_id") == F.col("b_comp")) & (F.col("atom_id") == F.col("b_atom")))

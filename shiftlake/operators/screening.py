@@ -65,7 +65,7 @@ def global_exclusions(chem_comp: DataFrame, chem_comp_bond: DataFrame, entity: D
     )
 
 
-def _rule_violation(rule) -> Column:
+def _rule_violation(rule, lowest: str = "val", highest: str = "val") -> Column:
     residues, atoms, atom_type, except_atoms, low, high = rule
     cond = F.lit(True)
     if residues is not None:
@@ -78,9 +78,9 @@ def _rule_violation(rule) -> Column:
         cond = cond & ~F.col("atom_id").isin(list(except_atoms))
     outside = F.lit(False)
     if low is not None:
-        outside = outside | (F.col("val") < F.lit(low))
+        outside = outside | (F.col(lowest) < F.lit(low))
     if high is not None:
-        outside = outside | (F.col("val") > F.lit(high))
+        outside = outside | (F.col(highest) > F.lit(high))
     return cond & outside
 
 
@@ -98,31 +98,20 @@ def range_rule_screen(aa_rows: DataFrame, rules=RANGE_RULES) -> DataFrame:
     )
 
 
-def sigma_screen(rows: DataFrame, stats: Sized, sigma: float = EXCLUSION_SIGMA) -> DataFrame:
-    """Entries with a value strictly outside avg ± sigma·std of its group.
-
-    ``stats`` are the unfiltered, uncollapsed rounded statistics of the same
-    rows; groups without a deviation screen nothing.
-    """
-    bounds = sigma_bounds(stats.df, sigma)
-    bounds = F.broadcast(bounds) if stats.small else bounds
-    return (
-        rows.join(bounds, (rows.comp_id == F.col("b_comp")) & (rows.atom_id == F.col("b_atom")))
-        .where((F.col("val") < F.col("lo")) | (F.col("val") > F.col("hi")))
-        .select("entry_id")
-        .distinct()
-    )
-
-
 def screen_entries(
     rows: DataFrame,
     stats: Sized,
     sigma: float = EXCLUSION_SIGMA,
     rules=(),
     by_family: bool = False,
+    lowest: str = "val",
+    highest: str = "val",
 ) -> DataFrame:
     """Entries beyond avg ± sigma·std of their group, or breaking a range rule, in one pass.
 
+    ``rows`` are single values, or partial statistics whose smallest and largest values are the
+    columns ``lowest`` and ``highest``.
+
     ``rows`` are joined to the (size-checked) group bounds with a left join,
     so rows of groups without a deviation can still break a range rule.
     With ``by_family`` the rows may span several residue families and the
@@ -132,10 +121,10 @@ def screen_entries(
     bounds = sigma_bounds(stats.df, sigma)
     bounds = F.broadcast(bounds) if stats.small else bounds
     joined = rows.join(bounds, (rows.comp_id == F.col("b_comp")) & (rows.atom_id == F.col("b_atom")), "left")
-    beyond = F.col("lo").isNotNull() & ((F.col("val") < F.col("lo")) | (F.col("val") > F.col("hi")))
+    beyond = F.col("lo").isNotNull() & ((F.col(lowest) < F.col("lo")) | (F.col(highest) > F.col("hi")))
     if rules:
-        broken = reduce(lambda a, b: a | b, [_rule_violation(r) for r in rules])
-        beyond = beyond | (F.col("comp_id").isin(list(AMINO_ACIDS)) & F.col("val").isNotNull() & broken)
+        broken = reduce(lambda a, b: a | b, [_rule_violation(r, lowest, highest) for r in rules])
+        beyond = beyond | (F.col("comp_id").isin(list(AMINO_ACIDS)) & F.col(lowest).isNotNull() & broken)
     keys = [family_of(F.col("comp_id")).alias("family"), "entry_id"] if by_family else ["entry_id"]
     return joined.where(beyond).select(*keys).distinct()
 

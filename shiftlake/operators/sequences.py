@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import FASTA_LINE_WIDTH, FASTA_TYPES, MIN_SEQUENCE_LENGTH
 from shiftlake.functions.scalar import sequence_normalize, strip_ws
+from shiftlake.sources.folders import write_single_file
 
 # <folder>/clean/<folder>.<type>.fasta with folder bmr<N>.
 FASTA_FILE = r"^(bmr(\d+))/clean/(bmr\d+)\.(prot|dna|rna)\.fasta$"
@@ -76,20 +77,14 @@ def fasta_lines(records: DataFrame, width: int = FASTA_LINE_WIDTH) -> DataFrame:
 def write_libraries(records: DataFrame, folder: str, width: int = FASTA_LINE_WIDTH) -> DataFrame:
     """Write one FASTA library per residue type under ``folder`` and report the records.
 
-    Each library is the folder ``restype=<type>``; its part files, read in
-    name order, hold the records sorted by entry and record number. The
-    write is one distributed job; no task receives a whole library.
+    Each library is the file ``<type>.fasta``, its records sorted by entry and
+    record number; a type without records has an empty one.
     """
     lined = fasta_lines(records, width)
     text = F.concat_ws("\n", F.col("header_line"), F.array_join(F.col("_lines"), "\n"))
-    (
-        lined.select("restype", "entry_id", "record", text.alias("value"))
-        .repartitionByRange("restype", F.col("entry_id").cast("bigint"), "record")
-        .sortWithinPartitions("restype", F.col("entry_id").cast("bigint"), "record")
-        .select("restype", "value")
-        .write.partitionBy("restype")
-        .text(folder)
-    )
+    for restype in FASTA_TYPES.values():
+        library = lined.where(F.col("restype") == restype).orderBy(F.col("entry_id").cast("bigint"), "path", "record")
+        write_single_file(library.select(text.alias("value")), f"{folder}/{restype}.fasta", "text")
     return lined.select("restype", "entry_id", "record", "path", "header_line", "lines")
 
 

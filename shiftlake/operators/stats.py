@@ -9,6 +9,7 @@ then joined back to the rows through a size-checked broadcast.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,11 @@ def group_stats(rows: DataFrame, rules=(), value_type: str = VALUE_TYPE) -> Data
         F.avg("val").alias("mean"),
         F.stddev_samp("val").alias("sd"),
     )
+    return _published(agg, rules, value_type)
+
+
+def _published(agg: DataFrame, rules, value_type: str) -> DataFrame:
+    """Groups with their ``n``, ``min``, ``max``, ``mean`` and ``sd`` as the statistics report them."""
     count: Column = F.col("n")
     if rules:
         expr = None
@@ -126,38 +132,49 @@ def sigma_bounds(stats: DataFrame, sigma: float, rules=()) -> DataFrame:
     )
 
 
-def outlier_counts(stats: Sized, rows: DataFrame, rules=(), sigma: float = OUTLIER_SIGMA) -> DataFrame:
-    """Add ``num_outliers``: rows of ``rows`` strictly outside avg ± sigma·std.
+def outlier_hits(products: dict[str, tuple[Sized, tuple]], rows: DataFrame, sigma: float = OUTLIER_SIGMA) -> DataFrame:
+    """(product, comp_id, atom_id, hits): rows strictly outside avg ± sigma·std of a group.
 
-    ``rows`` is the population to count over (raw, not relabelled); a
-    collapsed group counts only its probe atom's rows. Groups with a null
-    deviation, or with no such rows, get 0.
+    ``products`` are statistics with their pseudo-atom rules; all are counted in one pass over
+    ``rows``, the raw population. A collapsed group counts only its probe atom's rows.
     """
-    bounds = sigma_bounds(stats.df, sigma, rules)
-    bounds = F.broadcast(bounds) if stats.small else bounds
-    hits = (
+    bounds = reduce(DataFrame.unionAll, (
+        sigma_bounds(stats.df, sigma, rules).withColumn("product", F.lit(name)) for name, (stats, rules) in products.items()
+    ))
+    small = all(stats.small for stats, _ in products.values())
+    bounds = F.broadcast(bounds) if small else bounds
+    return (
         rows.join(bounds, (rows.comp_id == F.col("b_comp")) & (rows.atom_id == F.col("b_probe")))
         .where((F.col("val") < F.col("lo")) | (F.col("val") > F.col("hi")))
-        .groupBy(F.col("b_comp").alias("comp_id"), F.col("b_atom").alias("atom_id"))
+        .groupBy("product", F.col("b_comp").alias("comp_id"), F.col("b_atom").alias("atom_id"))
         .agg(F.count(F.lit(1)).alias("hits"))
     )
+
+
+def with_outliers(stats: Sized, hits: DataFrame) -> DataFrame:
+    """``stats`` with ``num_outliers`` from the (comp_id, atom_id, hits) of that product; 0 where there are none."""
     hits = F.broadcast(hits) if stats.small else hits
     return stats.df.join(hits, list(GROUP), "left").select(
         *stats.df.columns, F.coalesce(F.col("hits"), F.lit(0)).cast("int").alias("num_outliers")
     )
 
 
+def outlier_counts(stats: Sized, rows: DataFrame, rules=(), sigma: float = OUTLIER_SIGMA) -> DataFrame:
+    """Add ``num_outliers``, the outliers among all of ``rows``; groups with a null deviation get 0."""
+    return with_outliers(stats, outlier_hits({"": (stats, rules)}, rows, sigma).drop("product"))
+
+
 def checked_stats(rows: DataFrame, rules=()) -> Sized:
     """Group statistics materialised with a checked row count."""
     return sized(group_stats(rows, rules))
 
 
-# Key of the mergeable partial statistics: one row per entry and group.
-PARTIAL_KEY = ("entry_id", "comp_id", "atom_id")
+# Key of the mergeable partial statistics: the element stands in it for range rules.
+PARTIAL_KEY = ("entry_id", "comp_id", "atom_id", "atom_type")
 
 
 def partial_stats(rows: DataFrame) -> DataFrame:
-    """Per (entry, residue, atom): value count, min, max, exact sum, mean and squared deviations.
+    """Per (entry, residue, atom, element): value count, min, max, exact sum, mean and squared deviations.
 
     Merging these rows gives the group statistics without reading the shift
     rows again, and an entry's min and max tell whether any of its values
@@ -176,41 +193,23 @@ def partial_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def merged_stats(partials: DataFrame, value_type: str = VALUE_TYPE) -> Sized:
-    """Group statistics (as ``group_stats``) merged from ``partial_stats`` rows.
+def merged_stats(partials: DataFrame, rules=(), value_type: str = VALUE_TYPE) -> DataFrame:
+    """Group statistics (as ``group_stats``) merged from ``partial_stats`` rows in one aggregation.
 
     The mean is the exact decimal sum over the count, rounded as ``avg``
-    rounds; the sample deviation pools the partial squared deviations around
-    the group mean (Chan's combination), so no value is read twice.
+    rounds; the deviation pools the partial squared deviations and those of
+    the partial means.
     """
-    first = sized(
-        partials.groupBy(*GROUP).agg(
-            F.sum("n").alias("n"),
-            F.min("min").alias("min"),
-            F.max("max").alias("max"),
-            F.sum("sum").cast("decimal(28,6)").alias("sum"),
-            F.sum(F.col("mean") * F.col("n")).alias("_sx"),
-        )
-    )
-    means = first.df.select(*GROUP, (F.col("_sx") / F.col("n")).alias("_gm")).where(F.col("n") > 0)
-    means = F.broadcast(means) if first.small else means
-    pooled = (
-        partials.where(F.col("n") > 0)
-        .join(means, list(GROUP))
-        .groupBy(*GROUP)
-        .agg(F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("_gm"), 2)).alias("_m2"))
-    )
-    pooled = F.broadcast(pooled) if first.small else pooled
-    merged = first.df.join(pooled, list(GROUP), "left")
-    mean = F.when(F.col("n") > 0, (F.col("sum") / F.col("n").cast("decimal(20,0)")).cast("decimal(22,10)"))
-    sd = F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
-    return sized(
-        merged.select(
-            *GROUP,
-            F.col("n").cast("bigint").alias("count"),
-            F.col("min").cast(value_type).alias("min"),
-            F.col("max").cast(value_type).alias("max"),
-            F.round(mean, STAT_SCALE).cast(STAT_TYPE).alias("avg"),
-            F.round(sd, STAT_SCALE).cast(STAT_TYPE).alias("std"),
-        )
+    around = F.col("m2") + F.col("n") * F.col("mean") * F.col("mean")
+    agg = relabel_pseudo_atoms(partials, rules).groupBy(*GROUP).agg(
+        F.sum("n").alias("n"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.sum("sum").cast("decimal(28,6)").alias("_sum"),
+        F.sum(F.col("mean") * F.col("n")).alias("_x"),
+        F.sum(around).alias("_xx"),
     )
+    mean = F.when(F.col("n") > 0, (F.col("_sum") / F.col("n").cast("decimal(20,0)")).cast("decimal(22,10)"))
+    spread = F.greatest(F.col("_xx") - F.col("_x") * F.col("_x") / F.col("n"), F.lit(0.0))
+    sd = F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n") - 1)))
+    return _published(agg.withColumn("mean", mean).withColumn("sd", sd), rules, value_type)

@@ -412,13 +412,6 @@ def archive_cleanup(spark: SparkSession, root: str) -> DataFrame:
     return refresh.archive_cleanup(spark, root, new_run_folder(spark, "cleaned"))
 
 
-def entry_replace_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The shift table with re-deposited entries replaced by the drop's rows and new entries added."""
-    current = Archive(spark, root).atom_chem_shift
-    accepted = star_ingest(spark, root).where(F.col("archive") == files.MACRO)
-    return refresh.entry_replace_merge(current, refresh.drop_shift_rows(accepted, current.columns), accepted.select("entry_id"))
-
-
 # -- streaming ------------------------------------------------------------------------
 def streaming_shift_stats(spark: SparkSession, root: str) -> DataFrame:
     """Running residue-atom shift statistics over the shift table read as a stream."""

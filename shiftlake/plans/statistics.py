@@ -19,6 +19,7 @@ from shiftlake.functions.constants import (
     OUTLIER_SIGMA,
     RANGE_RULES,
     STANDARD_RESIDUES,
+    STATS_FILES,
     STAT_TYPE,
     pseudo_atoms_for,
 )
@@ -30,16 +31,22 @@ from shiftlake.operators.screening import (
     for_every_family,
     global_exclusions,
     screen_entries,
-    sigma_screen,
 )
 from shiftlake.operators.stats import (
     checked_stats,
     group_stats,
+    merged_stats,
     outlier_counts,
+    outlier_hits,
+    partial_stats,
     relabel_pseudo_atoms,
     shift_rows,
     sigma_bounds,
+    with_outliers,
 )
+from shiftlake.operators.store import TableStore
+from shiftlake.sources.csv import WRITE_OPTIONS
+from shiftlake.sources.folders import write_single_file
 
 # Families whose published tables collapse pseudo-atoms.
 COLLAPSED = {"rna": False, "dna": True, "aa": True}
@@ -70,7 +77,7 @@ class ShiftStatistics:
         self.chem_comp = chem_comp
         self.chem_comp_bond = chem_comp_bond
         self.entity = entity
-        self._raw: dict[str, Sized] = {}
+        self._partials: dict[str | None, DataFrame] = {}
         self._excluded: dict[str, Sized] = {}
 
     # -- inputs -----------------------------------------------------------
@@ -81,66 +88,49 @@ class ShiftStatistics:
     def rules(self, family: str):
         return pseudo_atoms_for(FAMILIES[family]) if COLLAPSED[family] else ()
 
-    # -- shared pieces ----------------------------------------------------
-    def raw_stats(self, family: str) -> Sized:
-        """Unfiltered, uncollapsed statistics of a family (screen baseline)."""
-        if family not in self._raw:
-            self._raw[family] = checked_stats(self.rows(family))
-        return self._raw[family]
+    def partials(self, family: str | None = None) -> DataFrame:
+        """Partial statistics of one family, or of all residues; the shift table is read once for them.
 
+        Once those of all residues exist, every family's are taken from them.
+        """
+        if None in self._partials and family:
+            return self._partials[None].where(F.col("comp_id").isin(list(FAMILIES[family])))
+        if family not in self._partials:
+            rows = self.rows(family) if family else shift_rows(self.shifts).where(F.col("comp_id").isNotNull())
+            self._partials[family] = materialize(partial_stats(rows))
+        return self._partials[family]
+
+    # -- screens ----------------------------------------------------------
     @cached_property
     def global_excluded(self) -> DataFrame:
         if self.chem_comp is None or self.chem_comp_bond is None or self.entity is None:
             raise ValueError("filtered statistics need chem_comp, chem_comp_bond and entity")
         return global_exclusions(self.chem_comp, self.chem_comp_bond, self.entity)
 
-    def sigma_excluded(self, family: str) -> DataFrame:
-        return sigma_screen(self.rows(family), self.raw_stats(family))
-
-    def family_exclusion_ids(self, family: str) -> DataFrame:
-        """Global list + the family's 8σ list (+ range rules for amino acids).
-
-        The sigma and range screens share one pass over the family's rows.
-        """
-        rules = RANGE_RULES if family == "aa" else ()
-        screened = screen_entries(self.rows(family), self.raw_stats(family), rules=rules)
-        return self.global_excluded.unionByName(screened).distinct()
+    def screened(self, family: str | None = None, rules=()) -> DataFrame:
+        """Entries of one family, or (family, entry_id) of all, beyond 8σ of the unfiltered groups or outside ``rules``."""
+        partials = self.partials(family)
+        if family is None:
+            partials = partials.where(F.col("comp_id").isin(list(STANDARD_RESIDUES)))
+        stats = sized(merged_stats(partials))
+        return screen_entries(partials, stats, rules=rules, by_family=family is None, lowest="min", highest="max")
 
     def excluded(self, family: str) -> Sized:
+        """Global list + the family's 8σ list (+ range rules for amino acids)."""
         if family not in self._excluded:
-            self._excluded[family] = checked_ids(self.family_exclusion_ids(family))
+            screened = self.screened(family, RANGE_RULES if family == "aa" else ())
+            self._excluded[family] = checked_ids(self.global_excluded.unionByName(screened))
         return self._excluded[family]
 
-    # -- every family at once ---------------------------------------------
-    @cached_property
-    def standard_raw_stats(self) -> Sized:
-        """Unfiltered, uncollapsed statistics of all standard residues in one pass.
-
-        Families are disjoint sets of residues and groups are per residue, so
-        each group's figures equal those of its own family's statistics.
-        """
-        return checked_stats(shift_rows(self.shifts, STANDARD_RESIDUES))
-
     def sigma_excluded_by_family(self) -> DataFrame:
-        """(family, entry_id) of the 8σ screen of every family: two passes in all."""
-        rows = shift_rows(self.shifts, STANDARD_RESIDUES)
-        screened = screen_entries(rows, self.standard_raw_stats, by_family=True)
-        return screened.where(F.col("entry_id").isNotNull())
+        """(family, entry_id) of the 8σ screen of every family."""
+        return self.screened().where(F.col("entry_id").isNotNull())
 
     def exclusions_by_family(self) -> DataFrame:
-        """(family, entry_id): the complete exclusion list of every family.
-
-        The global list applies to every family; the 8σ screen of each family
-        and the amino-acid range rules share one pass over the shift table.
-        """
-        rows = shift_rows(self.shifts, STANDARD_RESIDUES)
-        screened = screen_entries(rows, self.standard_raw_stats, rules=RANGE_RULES, by_family=True)
-        listed = for_every_family(self.global_excluded).unionByName(screened)
+        """(family, entry_id): the complete exclusion list of every family; the global list applies to each."""
+        listed = for_every_family(self.global_excluded).unionByName(self.screened(rules=RANGE_RULES))
         return listed.where(F.col("entry_id").isNotNull()).distinct()
 
-    def screened_rows(self, family: str) -> DataFrame:
-        return drop_entries(self.rows(family), self.excluded(family))
-
     # -- per-entry view ------------------------------------------------------
     def entry_contributions(self) -> DataFrame:
         """What each entry adds to each published group of the three families.
@@ -156,14 +146,14 @@ class ShiftStatistics:
           ``num_outliers`` (beyond avg ± 3·std, probe atom only);
         - ``kept``: whether the filtered product keeps the entry.
 
-        All families share four passes over the shift table: full statistics,
-        screen baseline, screen, and the per-entry totals. The per-(group,
-        entry) totals are partial aggregations, so a dominant entry is summed
-        map-side.
+        All families share two passes over the shift table: the partial
+        statistics and the outliers. The per-(group, entry) totals are partial
+        aggregations, so a dominant entry is summed map-side.
         """
         rules = tuple(r for f in FAMILIES if COLLAPSED[f] for r in self.rules(f))
         rows = shift_rows(self.shifts, STANDARD_RESIDUES)
-        full = checked_stats(relabel_pseudo_atoms(rows, rules), rules)
+        partials = self.partials().where(F.col("comp_id").isin(list(STANDARD_RESIDUES)))
+        full = sized(merged_stats(partials, rules))
         bounds = None
         for family in FAMILIES:
             part = sigma_bounds(full.df.where(F.col("comp_id").isin(list(FAMILIES[family]))), OUTLIER_SIGMA, self.rules(family))
@@ -223,16 +213,15 @@ class ShiftStatistics:
         is 0 when screening removes the whole group), ``removed`` their
         difference, and ``avg_change`` / ``std_change``, the filtered minus the
         full rounded mean and deviation (null where either side has none).
-        Four passes over the shift table cover all families: the screen
-        baseline and the screen, then the full and the filtered statistics.
+        Everything is merged from the partial statistics, so the shift table is read once.
         """
         rules = tuple(r for f in FAMILIES if COLLAPSED[f] for r in self.rules(f))
-        rows = shift_rows(self.shifts, STANDARD_RESIDUES)
+        rows = self.partials().where(F.col("comp_id").isin(list(STANDARD_RESIDUES)))
         excluded = sized(self.exclusions_by_family())
         tagged = rows.withColumn("family", family_of(F.col("comp_id")))
         kept = tagged.join(excluded.side(), ["family", "entry_id"], "left_anti")
-        full = group_stats(relabel_pseudo_atoms(rows, rules), rules)
-        filtered = group_stats(relabel_pseudo_atoms(kept.drop("family"), rules), rules).select(
+        full = merged_stats(rows, rules)
+        filtered = merged_stats(kept.drop("family"), rules).select(
             "comp_id", "atom_id",
             F.col("count").alias("_count"), F.col("avg").alias("_avg"), F.col("std").alias("_std"),
         )
@@ -251,32 +240,49 @@ class ShiftStatistics:
         )
 
     # -- products -----------------------------------------------------------
-    def full(self, family: str) -> DataFrame:
-        """All entries; pseudo-atoms collapsed where published so; outliers."""
+    def full_stats(self, family: str) -> Sized:
+        """Statistics of all entries, pseudo-atoms collapsed where published so."""
         rules = self.rules(family)
-        stats = checked_stats(relabel_pseudo_atoms(self.rows(family), rules), rules)
-        return outlier_counts(stats, self.rows(family), rules)
+        if None in self._partials:
+            return sized(merged_stats(self.partials(family), rules))
+        return checked_stats(relabel_pseudo_atoms(self.rows(family), rules), rules)
+
+    def filtered_stats(self, family: str) -> Sized:
+        """Statistics of the entries that pass every screen."""
+        return sized(merged_stats(drop_entries(self.partials(family), self.excluded(family)), self.rules(family)))
+
+    def full(self, family: str) -> DataFrame:
+        """All entries, with outliers."""
+        return outlier_counts(self.full_stats(family), self.rows(family), self.rules(family))
 
     def filtered(self, family: str) -> DataFrame:
         """Screened entries; outliers counted over all rows (excluded included)."""
-        rules = self.rules(family)
-        stats = checked_stats(relabel_pseudo_atoms(self.screened_rows(family), rules), rules)
-        return outlier_counts(stats, self.rows(family), rules)
+        return outlier_counts(self.filtered_stats(family), self.rows(family), self.rules(family))
 
     def validator(self, family: str) -> DataFrame:
         """Screened entries, no collapsing, no outlier counts."""
-        return group_stats(self.screened_rows(family))
+        return merged_stats(drop_entries(self.partials(family), self.excluded(family)))
 
     def nonstandard(self) -> DataFrame:
         """Residues outside the standard families, unscreened."""
+        if None in self._partials:
+            return merged_stats(self.partials().where(~F.col("comp_id").isin(list(STANDARD_RESIDUES))))
         return group_stats(shift_rows(self.shifts, others=True))
 
-    def product(self, name: str) -> DataFrame:
-        """A product by its published name, e.g. ``stats_aa_filtered``."""
-        if name == "stats_nonstandard":
-            return self.nonstandard()
-        _, family, kind = name.split("_")
-        return getattr(self, {"full": "full", "filtered": "filtered", "validator": "validator"}[kind])(family)
+    def published(self) -> dict[str, DataFrame]:
+        """All seven published products by name, from two passes over the shift table.
+
+        The first yields the partial statistics that every product and screen is merged from, the
+        second counts the outliers of all products.
+        """
+        self.partials()
+        stats = {}
+        for family in FAMILIES:
+            stats[f"stats_{family}_full"] = (self.full_stats(family), self.rules(family))
+            stats[f"stats_{family}_filtered"] = (self.filtered_stats(family), self.rules(family))
+        hits = materialize(outlier_hits(stats, shift_rows(self.shifts, STANDARD_RESIDUES)))
+        found = {name: with_outliers(s, hits.where(F.col("product") == name).drop("product")) for name, (s, _) in stats.items()}
+        return found | {"stats_nonstandard": self.nonstandard()}
 
 
 def ordered(stats: DataFrame) -> DataFrame:
@@ -284,29 +290,24 @@ def ordered(stats: DataFrame) -> DataFrame:
     return stats.orderBy(F.asc_nulls_last("comp_id"), F.asc_nulls_last("atom_id"))
 
 
-def export_statistics(st: ShiftStatistics, folder: str, files=None) -> DataFrame:
+def export_statistics(st: ShiftStatistics, folder: str) -> DataFrame:
     """Write the published products as headed CSV files under ``folder``.
 
     Returns (file, rows).
     """
-    from shiftlake.functions.constants import STATS_FILES
-
-    return write_statistics_csv({name: ordered(st.product(product)) for product, name in files or STATS_FILES}, folder)
+    published = st.published()
+    return write_statistics_csv({name: published[product] for product, name in STATS_FILES}, folder)
 
 
 def write_statistics_csv(products: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write each (file name → statistics table) as a headed, sorted CSV file.
+    """Write each (file name → statistics table) as one headed, sorted CSV file.
 
-    Each product is small (one row per residue-atom group), so it is
-    gathered into one part file: ``<folder>/<name>/part-*.csv``. Returns
-    (file, rows) as read back from the written files.
+    Returns (file, rows) as read back from the written files.
     """
-    from shiftlake.sources.csv import write_csv
-
     report = []
     for file_name, df in products.items():
         path = f"{folder.rstrip('/')}/{file_name}"
-        write_csv(ordered(df).coalesce(1), path)
+        write_single_file(ordered(df), path, "csv", WRITE_OPTIONS)
         report.append((file_name, df.sparkSession.read.option("header", "true").csv(path).count()))
     spark = next(iter(products.values())).sparkSession
     return spark.createDataFrame(report, "file string, rows bigint")
@@ -315,21 +316,16 @@ def write_statistics_csv(products: dict[str, DataFrame], folder: str) -> DataFra
 def publish_statistics(st: ShiftStatistics, store: str) -> tuple[str, DataFrame]:
     """Publish the seven products as web tables in one new version of ``store``.
 
-    All seven tables are written under one version folder and its manifest
-    is written last, so readers see either the complete new set or the
-    previous one. Each table holds one row per residue-atom group, so it is
-    stored as one sorted file. Returns (version folder, report of table and rows).
+    Readers see either the complete new set or the previous one. Each table
+    holds one row per residue-atom group, so it is stored as one sorted file.
+    Returns (version folder, report of table and rows).
     """
-    from shiftlake.plans.refresh import publish_version
-
-    tables = {table: ordered(st.product(product)).coalesce(1) for product, table in WEB_TABLES}
-    return publish_version(st.shifts.sparkSession, tables, store)
+    published, target = st.published(), TableStore(st.shifts.sparkSession, store)
+    report = target.publish({table: ordered(published[product]).coalesce(1) for product, table in WEB_TABLES})
+    return target.latest(), report
 
 
 def export_published(spark, version: str, folder: str) -> DataFrame:
     """CSV files of a published statistics version, read from its stored tables."""
-    from shiftlake.functions.constants import STATS_FILES
-
     table_of = dict(WEB_TABLES)
-    products = {name: spark.read.parquet(f"{version}/{table_of[product]}") for product, name in STATS_FILES}
-    return write_statistics_csv(products, folder)
+    return write_statistics_csv({name: spark.read.parquet(f"{version}/{table_of[product]}") for product, name in STATS_FILES}, folder)

@@ -1,7 +1,7 @@
 """Configuration files kept in a (path, modification_time, content) table.
 
 Alias maps, the table dictionary and the lookup CSVs arrive as small text
-files. They are read here as DataFrames: nothing is parsed on the driver.
+files. They are read here as DataFrames, or unpacked for readers of files.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftlake.sources.folders import write_text_file
+
 SOFTWARE_ALIASES = "maps/software_aliases.json"
 TASK_ALIASES = "maps/task_aliases.json"
 SOFTWARE_VENDORS = "maps/software_vendors.json"
@@ -21,6 +23,16 @@ VENDOR_MAP_TYPE = T.MapType(T.StringType(), T.StringType())
 STRICT = {"mode": "FAILFAST"}
 
 
+def unpack_config(config_file: DataFrame, folder: str) -> str:
+    """Write every configuration file of the table as ``<folder>/<path>``; return ``folder``.
+
+    These files are small and few whatever the archive's size, so they are written one by one.
+    """
+    for row in config_file.select("path", F.col("content").cast("string").alias("content")).toLocalIterator():
+        write_text_file(config_file.sparkSession, f"{folder}/{row.path}", row.content or "")
+    return folder
+
+
 def config_text(config_file: DataFrame, path: str) -> DataFrame:
     """The one-row (path, content) DataFrame of a configuration file."""
     return config_file.where(F.col("path") == path).select("path", F.col("content").cast("string").alias("content"))

@@ -4,8 +4,9 @@ Files are read with Spark's CSV source as text columns, so quoted commas,
 doubled quotes and line breaks are handled by the reader. A quoted empty
 field ("") is the empty string and an empty unquoted field is null. Columns
 are then matched to the declared schema by header name (spaces and quotes
-removed, case ignored), in any order, and cast; a value that does not cast
-makes the load fail rather than silently becoming null.
+removed, case ignored), in any order, and cast. A value that does not cast,
+or a record with too few or too many fields, makes the load fail rather than
+silently becoming null or being cut.
 """
 
 from __future__ import annotations
@@ -44,9 +45,19 @@ def header_key(name: str) -> str:
     return "".join(ch for ch in name if ch not in " \t\"'").lower()
 
 
+# Holds the text of a record whose number of fields differs from the header's.
+MALFORMED = "_malformed"
+
+
 def read_text_csv(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
-    """A CSV file (or folder of parts) with every column as text, named by its header."""
-    return spark.read.options(**{**READ_OPTIONS, **(options or {})}).csv(path)
+    """A CSV file (or folder of parts) with every column as text, named by its header.
+
+    The last column, ``_malformed``, is null but for records with too few or too many fields.
+    """
+    reader = spark.read.options(**{**READ_OPTIONS, **(options or {})})
+    columns = [T.StructField(name, T.StringType()) for name in reader.csv(path).columns]
+    schema = T.StructType([*columns, T.StructField(MALFORMED, T.StringType())])
+    return reader.schema(schema).option("columnNameOfCorruptRecord", MALFORMED).csv(path)
 
 
 def _typed(raw: Column, dtype: T.DataType) -> Column:
@@ -55,10 +66,12 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
 
 @dataclass
 class Bound:
-    """A CSV bound to a schema: typed rows and the count of values that did not cast."""
+    """A CSV bound to a schema: typed rows and the count of what does not fit it."""
 
     df: DataFrame
-    bad_values: DataFrame  # one row, column "bad": values present but not castable
+    # One row: "bad", the values that do not cast and the records with a wrong number of
+    # fields, and "filled", the values of the first column.
+    bad_values: DataFrame
 
 
 def bind_by_header(text: DataFrame, schema: T.StructType) -> Bound:
@@ -66,8 +79,8 @@ def bind_by_header(text: DataFrame, schema: T.StructType) -> Bound:
 
     Missing declared columns are null; unknown columns are ignored.
     """
-    by_key = {header_key(c): c for c in text.columns}
-    typed, bad = [], []
+    by_key = {header_key(c): c for c in text.columns if c != MALFORMED}
+    typed, bad = [], [F.col(MALFORMED).isNotNull().cast("int")] if MALFORMED in text.columns else []
     for field in schema.fields:
         source = by_key.get(header_key(field.name))
         if source is None:
@@ -81,7 +94,8 @@ def bind_by_header(text: DataFrame, schema: T.StructType) -> Bound:
     bad_count = F.lit(0) if not bad else sum(bad[1:], bad[0])
     return Bound(
         text.select(*typed),
-        text.select(F.coalesce(F.sum(bad_count), F.lit(0)).cast("bigint").alias("bad")),
+        # Counting a real column too: Spark refuses to read malformed records on their own.
+        text.agg(F.coalesce(F.sum(bad_count), F.lit(0)).cast("bigint").alias("bad"), F.count(F.col(f"`{text.columns[0]}`")).alias("filled")),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftlake.sources.csv import read_csv_by_header
+from shiftlake.sources.folders import list_folder
 
 S, I, D = T.StringType(), T.IntegerType(), T.DoubleType()
 
@@ -47,12 +48,6 @@ LOOKUP_TABLES = {
 FILE_NAME = re.compile(r"^([A-Za-z0-9_]+)\.([A-Za-z0-9_]+)\.csv$")
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files directly in ``folder`` (metadata only; contents are not read)."""
-    scan = spark.read.format("binaryFile").load(folder).select("path")
-    return sorted(p.rsplit("/", 1)[-1] for (p,) in scan.collect())
-
-
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -98,13 +93,12 @@ class LookupLoad:
     """Lookup CSVs of one folder bound to the declared tables.
 
     ``status`` per file is 'loaded', 'bad name', 'unknown table' or 'failed'
-    (a value that does not cast, or a constraint violation when
-    ``enforce_constraints``). Failed tables keep no rows. ``names`` lists the
-    files to load, each a file or a folder of parts; by default all files.
+    (a value that does not cast, a constraint violation when
+    ``enforce_constraints``), or a record with a wrong number of fields.
+    Failed tables keep no rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables=None, enforce_constraints: bool = True,
-                 names: list[str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, tables=None, enforce_constraints: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.tables = tables or LOOKUP_TABLES
@@ -112,7 +106,7 @@ class LookupLoad:
         self.report_rows: list[tuple] = []
         self.loaded: dict[str, DataFrame] = {}
         self.violations: list[DataFrame] = []
-        for name in list_files(spark, self.folder) if names is None else names:
+        for name in sorted(name for name, _ in list_folder(spark, self.folder)):
             self._load(name)
 
     def _load(self, file_name: str) -> None:

@@ -155,7 +155,7 @@ def test_merged_partials_equal_direct_statistics(spark, data_root, folder):
     from shiftlake.sources.tables import Archive
 
     rows = shift_rows(Archive(spark, f"{data_root}/{folder}").atom_chem_shift).where(F.col("comp_id").isNotNull())
-    merged = merged_stats(partial_stats(rows)).df
+    merged = merged_stats(partial_stats(rows))
     assert rows_of(merged.collect()) == rows_of(group_stats(rows).collect())
 
 

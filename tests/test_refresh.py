@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from shiftlake.operators import cleanup, release, versions
-from shiftlake.plans import jobs, refresh
+from shiftlake.plans import loads, refresh
 from shiftlake.sources import config, lookups
 from shiftlake.sources.star import StarSyntaxError, parse_star
 from shiftlake.streaming import stream
@@ -49,7 +49,7 @@ def test_merge_replaces_entries_that_came_without_shifts(spark):
 
 
 def test_merge_takes_no_metabolomics_entry(spark, sf001):
-    merged = jobs.entry_replace_merge(spark, sf001)
+    merged = loads.entry_replace_merge(spark, sf001)
     assert merged.count() > 0 and merged.where("Entry_ID rlike '^bms'").isEmpty()
 
 

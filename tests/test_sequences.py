@@ -74,8 +74,8 @@ def test_libraries_round_trip(spark):
     report = {r.path: (r.header_line, r.lines) for r in sequences.write_libraries(df, folder).collect()}
     assert report == {"p1": (">" + "H" * 79, 2), "p2": (">short", 2), "d1": (">dna one", 1)}
     texts = {}
-    for restype in ("aa", "dna"):
-        parts = sorted(glob.glob(os.path.join(folder, f"restype={restype}", "part-*")))
-        texts[restype] = "".join(open(p).read() for p in parts)
+    for restype in ("aa", "dna", "rna"):
+        texts[restype] = open(os.path.join(folder, f"{restype}.fasta")).read()
+    assert texts["rna"] == "" and len(glob.glob(os.path.join(folder, "*"))) == 3
     assert texts["aa"] == ">" + "H" * 79 + "\n" + "A" * 80 + "\n" + "A" * 80 + "\n>short\n" + "C" * 80 + "\nC\n"
     assert texts["dna"] == ">dna one\n" + "ACGT" * 20 + "\n"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 import pytest
 
 from shiftlake.operators import snapshot
+from shiftlake.operators.store import TableStore
 from shiftlake.plans import jobs
 from tests.conftest import assert_same, rows_of
 
@@ -36,7 +38,7 @@ def test_round_trip_keeps_awkward_values(spark):
     store = _fresh()
     restored = sorted(tuple(r) for r in snapshot.snapshot_restore(spark, folder, store).collect())
     assert restored == [("names", 4), ("software", 6), ("vendor", 0)]
-    version = snapshot.latest_version(spark, store)
+    version = TableStore(spark, store).latest()
     back = spark.read.parquet(os.path.join(version, "macromolecules.software"))
     assert rows_of(back.collect()) == rows_of(df.collect())
     assert back.schema == df.schema
@@ -52,9 +54,8 @@ def test_restore_validates_before_writing(spark):
     # Corrupt the stored type so the file no longer matches its manifest.
     manifest["tables"][0]["columns"]["fields"][1]["type"] = "integer"
     bad = _fresh()
-    spark.createDataFrame([(__import__("json").dumps(manifest),)], "value string").coalesce(1).write.text(
-        os.path.join(bad, "_manifest.json")
-    )
+    with open(os.path.join(bad, "_manifest.json"), "w") as out:
+        json.dump(manifest, out)
     os.symlink(os.path.join(folder, "macromolecules.software.csv"), os.path.join(bad, "macromolecules.software.csv"))
     store = _fresh()
     with pytest.raises(ValueError):
