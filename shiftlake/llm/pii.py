@@ -1,14 +1,15 @@
 """Personal data by pattern, and the terms that reveal it by how they occur together.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Over the whole
-corpus each word is then judged by the entities it shares documents with: a word that is mostly
-seen in documents that hold one and the same entity discloses that entity even where the
-entity itself was removed, so it is marked too. All steps are Spark expressions and joins.
+corpus each word is then judged by what it tells about an entity, in bits: how unexpected the
+entity is in any document, and how unexpected it still is in those that hold the word. A word that
+leaves almost no doubt discloses the entity even where that was removed, so it is marked too. All
+steps are Spark expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.llm.expressions import let
@@ -21,11 +22,12 @@ ADDRESS = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-# A term: a word of so many letters or digits or more.
-TERM_CHARS = 4
-# A term discloses an entity that is in this share of the term's documents, and in this many
-# of them at least.
-DISCLOSURE, LEAST_DOCUMENTS = 0.5, 3
+# A term discloses an entity if it takes away this many bits of the entity's surprise and leaves at
+# most so many, seen in so many documents that hold both.
+LEAST_TOLD, MOST_LEFT, LEAST_DOCUMENTS = 2.0, 1.0, 3
+# Documents without any entity that are imagined beside the given ones, so that few documents
+# don't make an entity look expected.
+PRIOR_DOCUMENTS = 100
 
 SPAN = "struct<start:bigint,kind:int,end:bigint,value:string>"
 
@@ -65,32 +67,69 @@ def entity_spans(text: Column) -> Column:
 
 
 def _terms(text: Column, between: str = r"[^\p{L}\p{N}]+") -> Column:
-    """The distinct terms of a text; a null text has none."""
-    words = F.array_distinct(F.split(F.coalesce(text, F.lit("")), between, -1))
-    return F.filter(words, lambda word: F.char_length(word) >= TERM_CHARS)
+    """The distinct terms of a text, runs of letters and digits; a null text has none."""
+    return F.array_remove(F.array_distinct(F.split(F.coalesce(text, F.lit("")), between, -1)), "")
+
+
+def _alike(pairs: DataFrame, member: str, *others: str) -> DataFrame:
+    """``member``, ``documents`` (its number of them) and ``alike``, the first member with exactly the same documents.
+
+    ``pairs`` has distinct (key, member) rows; ``others`` are columns that must be equal too.
+    """
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "key")).alias(f"mark_{seed}") for seed in (1, 2)]
+    sets = materialize(pairs.groupBy(member, *others).agg(F.count("*").alias("documents"), *marks))
+    same = ["documents", "mark_1", "mark_2", *others]
+    return sets.join(sets.groupBy(*same).agg(F.min(member).alias("alike")), same).drop("mark_1", "mark_2")
 
 
 def disclosing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
     """(key, term) for every document that holds a disclosing term.
 
-    ``texts`` has (key, text), ``entities`` a (key, entity) row for each entity of a document.
+    ``texts`` has (key, text), ``entities`` a (key, entity) row for each entity of a document; rows
+    of the same key are copies of one document. Entities, and terms, of the same documents are
+    judged once.
     """
+    copied = sized(texts.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key"))
+    once = texts.join(copied.side(), "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text"))
+    texts = texts.join(copied.side(), "key", "left_anti").select("key", "text").unionAll(once)
+    population = F.broadcast(texts.agg((F.count("*") + PRIOR_DOCUMENTS).alias("population")))
+
     pairs = entities.distinct()
-    often = pairs.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") >= LEAST_DOCUMENTS)
-    pairs = sized(pairs.join(sized(often).side(), "entity"))
-    most = F.broadcast(pairs.df.agg(F.max("of_entity").alias("most")))
+    groups = _alike(pairs, "entity").where(F.col("documents") >= LEAST_DOCUMENTS).crossJoin(population)
+    # Of an entity that is expected in any document no term can tell enough.
+    told = F.log2(F.col("population") / F.col("documents"))
+    groups = sized(groups.where((F.col("entity") == F.col("alike")) & (told >= LEAST_TOLD)).select("entity", F.col("documents").alias("of_entity"), told.alias("surprise")))
+    pairs = materialize(pairs.join(groups.side(), "entity"))
+    # Documents by the power of two of their entities.
+    load = sized(pairs.groupBy("key").agg(F.log2(F.count("*")).cast("int").alias("load")))
+
     held = texts.select("key", F.explode(_terms(F.col("text"))).alias("term"))
     # Terms too rare or too common to disclose any entity go before terms and entities meet.
-    counts = held.groupBy("term").agg(F.count("*").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS)
-    counts = sized(counts.join(most, DISCLOSURE * F.col("documents") <= F.col("most")).drop("most"))
+    most = F.broadcast(pairs.agg(F.max("of_entity").alias("most")))
+    least = F.greatest(F.lit(LEAST_DOCUMENTS), F.ceil(F.col("held_in") * 2.0**-MOST_LEFT)).cast("long")
+    counts = held.groupBy("term").agg(F.count("*").alias("held_in")).where(F.col("held_in") >= LEAST_DOCUMENTS)
+    counts = sized(counts.withColumn("least", least).join(most, F.col("least") <= F.col("most")).drop("most"))
     # An entity's own letters and digits are no terms beside it.
     marks = "|".join(KINDS[:-1])
     others = _terms(generalise(F.col("text"), entity_spans(F.col("text"))), rf"(?:\[(?:{marks})\]|[^\p{{L}}\p{{N}}])+")
-    near = texts.join(sized(pairs.df.select("key").distinct()).side(), "key", "left_semi").distinct()
-    near = near.select("key", F.explode(others).alias("term")).join(counts.side(), "term")
-    share = DISCLOSURE * F.col("documents")
-    together = near.join(pairs.side(), "key").where(share <= F.col("of_entity")).groupBy("term", "entity", "documents").agg(F.count("*").alias("together"))
-    disclosing = sized(together.where((F.col("together") >= LEAST_DOCUMENTS) & (F.col("together") >= share)).select("term").distinct())
+    near = texts.join(load.side(), "key").select("key", "load", F.explode(others).alias("term"))
+    near = materialize(near.join(counts.side(), "term"))
+    terms = sized(_alike(near, "term", "held_in", "least").where(F.col("documents") >= F.col("least")))
+    near = near.join(terms.df.where("term = alike").select("term", "documents"), "term")
+
+    # A disclosing entity is in ``least`` of the term's documents, so some of the others and one
+    # more always hold it. Candidates come from those with the fewest entities.
+    reached = F.sum("rows").over(Window.partitionBy("term").orderBy("load"))
+    cut = near.groupBy("term", "documents", "least", "load").agg(F.count("*").alias("rows")).withColumn("reached", reached)
+    cut = cut.where(F.col("reached") - F.col("rows") <= F.col("documents") - F.col("least")).select("term", "load")
+    few = near.join(cut, ["term", "load"]).select("key", "term", "held_in", "least").join(pairs, "key")
+    candidates = few.where(F.col("least") <= F.col("of_entity")).select("term", "entity", "held_in", "surprise", "least").distinct()
+    together = candidates.join(near.select("key", "term"), "term").join(pairs.select("key", "entity"), ["key", "entity"])
+    together = together.groupBy("term", "entity", "held_in", "surprise", "least").agg(F.count("*").alias("together"))
+    left = F.log2(F.col("held_in") / F.col("together"))
+    telling = (F.col("together") >= F.col("least")) & (left <= MOST_LEFT) & (F.col("surprise") - left >= LEAST_TOLD)
+    found = together.where(telling).select(F.col("term").alias("alike")).distinct()
+    disclosing = sized(terms.df.join(found, "alike", "left_semi").select("term"))
     return held.join(disclosing.side(), "term").select("key", "term")
 
 

@@ -1,7 +1,7 @@
 """Quality rules that clean a text line by line before they judge it.
 
-A line fails if it shouts, is full of symbols, is a menu, or is boilerplate of web pages. A
-document is rejected if its failing lines hold too much of its text, or if it is too short or
+A line fails if it shouts, is full of symbols, stands in a run of link texts, or is boilerplate of
+web pages in one of four languages. A document is rejected if its failing lines hold too much of its text, or if it is too short or
 repeats itself. All rules are Spark expressions.
 """
 
@@ -14,12 +14,19 @@ from shiftlake.llm.expressions import let, lines_of, unused_name, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 LEAST_WORDS, MOST_REPEATED_PERCENT, MOST_LOST_PERCENT = 50, 50, 40
-# Phrases of page furniture; a short line with one of them is boilerplate.
+# Phrases of page furniture in English, German, French and Spanish; a short line with one of them is boilerplate.
 BOILERPLATE = (
     "accept cookies|all rights reserved|back to top|click here|cookie policy|enable javascript|log in|privacy policy"
     "|read more|share this|sign in|sign up|skip to content|subscribe to our|terms of (?:service|use)"
+    "|alle rechte vorbehalten|cookies akzeptieren|datenschutzerklärung|hier klicken|jetzt anmelden|nach oben|newsletter abonnieren|weiterlesen|zum inhalt springen"
+    "|accepter les cookies|aller au contenu|cliquez ici|conditions d'utilisation|haut de page|lire la suite|mentions légales|politique de confidentialité|tous droits réservés"
+    "|aceptar (?:las )?cookies|aviso legal|haga clic aquí|iniciar sesión|ir al contenido|leer más|política de privacidad|todos los derechos reservados|volver arriba"
 )
 BOILERPLATE_WORDS = 25
+# Navigation: so many lines in a row of so few words each that neither end like a sentence or
+# clause nor begin like an item of a list.
+MENU_LINES, MENU_WORDS = 10, 3
+MENU_LINE = rf"^\s*(?![-*•·]|\d+[.)])\S+(?:\s+\S+){{0,{MENU_WORDS - 1}}}(?<![.,;:!?…。！？،؟])\s*$"
 
 
 def line_fails(line: Column) -> Column:
@@ -31,6 +38,15 @@ def line_fails(line: Column) -> Column:
     return (words > 0) & ((5 * symbols > words) | (5 * shouts > words) | furniture)
 
 
+def menu_lines(lines: Column) -> Column:
+    """For each line whether it stands in a run of link texts; empty lines between them count as such."""
+    marks = F.array_join(F.transform(lines, lambda line: F.when((F.btrim(line) == "") | line.rlike(MENU_LINE), "m").otherwise("-")), "")
+    # Every start of MENU_LINES marks in a row, and then the rest of each run.
+    starts = F.regexp_replace(marks, f"m(?=m{{{MENU_LINES - 1}}})", "M")
+    runs = F.regexp_replace(starts, f"(?<=M)m{{{MENU_LINES - 1}}}", "M" * (MENU_LINES - 1))
+    return F.transform(F.split(runs, "", -1), lambda mark: mark == "M")
+
+
 def repeated_words(words: Column) -> Column:
     """Words that lie in a window of three words found twice or more in the text."""
 
@@ -39,24 +55,15 @@ def repeated_words(words: Column) -> Column:
         return F.aggregate(reach, F.lit(0).cast("long"), lambda total, n: total + n)
 
     def of_hashes(hashes: Column) -> Column:
-        # A sorted value is a window's hash with the window's place in its lowest bits.
-        low = F.lit(2).cast("long") ** F.ceil(F.log2(F.size(hashes) + 1)) - 1
-        low = low.cast("long")
-
-        def of_sorted(held: Column) -> Column:
-            keys, mask = held["keys"], held["mask"]
-
+        def of_sorted(keys: Column) -> Column:
             def same(x: Column, other: Column) -> Column:
-                return F.coalesce(x.bitwiseOR(mask) == other.bitwiseOR(mask), F.lit(False))
+                return F.coalesce(x["hash"] == other["hash"], F.lit(False))
 
             twice = F.filter(keys, lambda x, i: same(x, F.get(keys, i - 1)) | same(x, F.get(keys, i + 1)))
-            return let(F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask))), covered)
+            return let(F.sort_array(F.transform(twice, lambda x: x["place"])), covered)
 
-        def placed(mask: Column) -> Column:
-            keys = F.transform(hashes, lambda x, i: x.bitwiseOR(mask) - mask + i)
-            return let(F.struct(F.sort_array(keys).alias("keys"), mask.alias("mask")), of_sorted)
-
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(let(low, placed))
+        placed = F.transform(hashes, lambda x, i: F.struct(x.alias("hash"), i.alias("place")))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(let(F.sort_array(placed), of_sorted))
 
     def of_words(held: Column) -> Column:
         windows = F.transform(F.sequence(F.lit(0), F.size(held) - 3), lambda i: F.xxhash64(held[i], held[i + 1], held[i + 2]))
@@ -79,7 +86,11 @@ def clean_lines(df: DataFrame, text: str = "text") -> DataFrame:
     """
     df = df.drop("lost_percent")
     cleaned = unused_name(df, "cleaned")
-    stays = F.array_join(F.filter(lines_of(F.col(text)), lambda line: ~line_fails(line)), "\n")
+
+    def stay(lines: Column) -> Column:
+        return let(menu_lines(lines), lambda menu: F.filter(lines, lambda line, i: ~(F.get(menu, i) | line_fails(line))))
+
+    stays = F.array_join(let(lines_of(F.col(text)), stay), "\n")
     size = F.char_length(text)
     return df.withColumn(cleaned, F.when(F.col(text).isNotNull(), stays)).select(
         *[F.col(cleaned).alias(c) if c == text else F.col(c) for c in df.columns],
