@@ -4,12 +4,13 @@ Each batch is split into pieces by code-point classes, its distinct pieces go in
 matrices by length, and every row of a matrix merges its leftmost pair of the lowest rank,
 round after round, until no row has a pair to merge. Pair ranks are in a hash table that is
 looked up for whole columns at a time. Rows that are done leave the matrix, and the matrix
-narrows with its longest row.
+narrows with its longest row. Very long pieces are merged one by one, with a heap of their pairs.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import os
 import unicodedata
@@ -29,6 +30,8 @@ NO_PAIR = np.iinfo(np.int32).max
 HASH = np.uint64(0x9E3779B97F4A7C15)
 # Cells of one matrix of pieces.
 CELLS = 1 << 19
+# Bytes from which on a piece is merged on its own: its matrix row would take as many rounds as merges.
+LONG_PIECE = 512
 
 
 def _kinds() -> np.ndarray:
@@ -170,14 +173,55 @@ def _merge_rows(model: dict, ids: np.ndarray, pad: int) -> np.ndarray:
         rank[before, at[before] - 1] = model["rank"][_find(model, ids[before, at[before] - 1], merged[before])]
 
 
+def _merge_long(model: dict, ids: np.ndarray) -> np.ndarray:
+    """Merge one long row of byte ids as far as it goes, in time that hardly grows faster than the row.
+
+    All pairs of the lowest rank are merged at once, from left to right. Tokens are linked to their
+    neighbours, and a heap holds rank and place of every pair; places that changed since are skipped.
+    """
+    ids, count = ids.copy(), len(ids)
+    after, before = np.arange(1, count + 1), np.arange(-1, count - 1)
+    rank = np.append(model["rank"][_find(model, ids[:-1], ids[1:])], NO_PAIR).astype(np.int64)
+    alive = np.ones(count, bool)
+    places = np.flatnonzero(rank < NO_PAIR)
+    heap = ((rank[places] << 32) | places).tolist()
+    heapq.heapify(heap)
+    while heap:
+        lowest, left, taken = heap[0] >> 32, [], -1
+        while heap and heap[0] >> 32 == lowest:
+            place = heapq.heappop(heap) & 0xFFFFFFFF
+            if rank[place] == lowest and place != taken:
+                left.append(place)
+                taken = after[place]
+                rank[place] = NO_PAIR
+        if not left:
+            continue
+        left = np.array(left)
+        right = after[left]
+        ids[left] = model["merged"][_find(model, ids[left], ids[right])]
+        alive[right], rank[right] = False, NO_PAIR
+        after[left] = after[right]
+        inner = left[after[left] < count]
+        before[after[inner]] = inner
+        changed = np.unique(np.concatenate([left, before[left]]))
+        changed = changed[changed >= 0]
+        rank[changed] = NO_PAIR
+        changed = changed[after[changed] < count]
+        rank[changed] = model["rank"][_find(model, ids[changed], ids[after[changed]])]
+        changed = changed[rank[changed] < NO_PAIR]
+        for entry in ((rank[changed] << 32) | changed).tolist():
+            heapq.heappush(heap, entry)
+    return ids[alive]
+
+
 def _encode_pieces(model: dict, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of every piece, one piece after the other, and their number for each piece."""
     pad = len(model["token_at"])
     order, counts, held = np.argsort(sizes, kind="stable"), np.zeros(len(sizes), np.int64), []
-    low = 0
-    while low < len(order):
+    low, short = 0, int(np.searchsorted(sizes[order], LONG_PIECE, "right"))
+    while low < short:
         width = max(2, 1 << int(sizes[order[low]] - 1).bit_length())
-        high = min(int(np.searchsorted(sizes[order], width, "right")), low + max(1, CELLS // width))
+        high = min(int(np.searchsorted(sizes[order[:short]], width, "right")), low + max(1, CELLS // width))
         rows = order[low:high]
         width = max(2, int(sizes[rows[-1]]))
         column = np.arange(width)
@@ -188,6 +232,9 @@ def _encode_pieces(model: dict, data: np.ndarray, starts: np.ndarray, sizes: np.
         counts[rows] = kept.sum(axis=1)
         held.append(ids[kept])
         low = high
+    for row in order[short:].tolist():
+        held.append(_merge_long(model, model["bytes"][data[starts[row] : starts[row] + sizes[row]]]))
+        counts[row] = len(held[-1])
     at = np.zeros(len(order), np.int64)
     at[order] = offsets_of(counts[order])[:-1]
     flat = np.concatenate(held) if held else np.zeros(0, np.int32)

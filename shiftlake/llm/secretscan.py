@@ -20,6 +20,9 @@ from shiftlake.llm.arrays import offsets_of, text_bytes, text_slices
 from shiftlake.llm.automaton import compile_patterns, hits_by_lane
 
 LANE_BYTES = 256
+# Without a byte that ends any match for so long, a stretch is left to the rules' own expressions:
+# the automaton is fast only while many lanes advance together.
+LONG_LANE = 4096
 # Tail characters that the automaton counts; a rule's own expression counts the rest. Counters
 # of several rules that run at once would multiply its states.
 COUNTED = 6
@@ -81,7 +84,9 @@ def find_spans(machine: dict, rules: tuple[Rule, ...], data: np.ndarray, offsets
     cuts = resets[np.unique(resets // LANE_BYTES, return_index=True)[1]] + 1
     bounds = np.unique(np.concatenate([cuts, offsets]))
     starts, lengths = bounds[:-1], np.diff(bounds)
-    hits = hits_by_lane(machine, data, starts, lengths)
+    hits = np.full(len(lengths), (1 << len(rules)) - 1)
+    short = lengths <= LONG_LANE
+    hits[short] = hits_by_lane(machine, data, starts[short], lengths[short])
     lanes = np.flatnonzero(hits)
     if not len(lanes):
         return found
