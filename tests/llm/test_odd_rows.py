@@ -67,5 +67,7 @@ def test_pipeline_stages_keep_columns_and_single_documents(spark, docs, tmp_path
         assert found[name].columns == docs.columns, name
         assert found[name].where(" or ".join(f"`{c}` <> 'own {c}'" for c in CLASHES)).isEmpty(), name
     kept = Counter(r.doc_id for r in found["near-duplicates"].collect())
-    assert kept == {None: 3, 7: 1, 8: 1, **{i: 1 for i in range(10, 15)}}
+    # The document without an id that is a near copy of 8 goes too.
+    assert kept == {None: 2, 7: 1, 8: 1, **{i: 1 for i in range(10, 15)}}
+    assert stages["secrets"](spark, docs.drop("n_chars"), str(tmp_path)).columns == docs.drop("n_chars").columns
     assert found["line dedup"].count() == found["secrets"].count() == len(ROWS)
