@@ -5,7 +5,7 @@ pieces of the packed sequences. Every stage takes all documents that the one bef
 each result is written to the session's checkpoint folder and read from there.
 
 Documents may have further columns of any name, which every stage but the last hands on.
-Documents without an id are cleaned and packed like all others.
+Documents without an id are cleaned, grouped and packed like all others.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ def _bundled(docs: DataFrame) -> DataFrame:
 
 def _unbundled(found: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` again, with ``n_chars`` as the text now has it."""
-    size = F.char_length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": size}
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in docs.columns:
+        own["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
     return found.select(*[own[c] if c in own else F.col("others")[c].alias(c) for c in docs.columns])
 
 
@@ -47,15 +48,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles.
+    """Keep the document of the smallest id of each group that shares four fifths of its five-word shingles.
 
-    Of rows that repeat an id and its text one stays; documents without an id all stay.
+    Rows are told apart by numbers of their own, so those that repeat an id or have none are
+    grouped like all others. Documents without words are in no group; all of them stay.
     """
-    ids = materialize(near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")))
-    kept = docs.join(sized(ids.where("not kept").select("doc_id")).side(), "doc_id", "left_anti")
-    repeated = sized(ids.where("kept and rows > 1 and doc_id is not null").select("doc_id")).side()
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionAll(once).select(docs.columns)
+    # Written before they are used, so that a lost executor cannot number rows anew.
+    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")))
+    found = near_duplicates(numbered.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    members = materialize(found.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc.doc_id"), "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    gone = sized(members.select("row").join(members.groupBy("component_id").agg(first), "row", "left_anti"))
+    return numbered.join(gone.side(), "row", "left_anti").select("doc.*")
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
