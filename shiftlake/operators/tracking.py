@@ -8,7 +8,7 @@ row per deposition rather than every event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.functions.constants import (
@@ -207,6 +207,29 @@ def pdb_links(entrylog: DataFrame, start: int = 1) -> DataFrame:
     )
 
 
+def deposition_backlog(logtable: DataFrame) -> DataFrame:
+    """(month, status, depositions): how many depositions stood in each status at every month's end.
+
+    Each deposition adds one to its last status of a month and takes it away again in the month of
+    its next one, so the history is reduced to changes per month before they are summed up. Months
+    without a change repeat the numbers before them.
+    """
+    latest = F.max(F.struct("logdate", "newstatus"))["newstatus"].alias("status")
+    held = logtable.groupBy("depnum", F.trunc("logdate", "month").alias("month")).agg(latest)
+    until = F.lead("month").over(Window.partitionBy("depnum").orderBy("month"))
+    steps = F.array(F.struct("month", F.lit(1).alias("step")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("step")))
+    changes = held.withColumn("until", until).select("status", F.inline(steps)).where("month is not null")
+    changes = changes.groupBy("status", "month").agg(F.sum("step").alias("change"))
+    last = F.broadcast(logtable.agg(F.trunc(F.max("logdate"), "month").alias("last")))
+    by_month = Window.partitionBy("status").orderBy("month")
+    totals = changes.crossJoin(last).select(
+        "status", "month", F.sum("change").over(by_month).alias("depositions"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), "last").alias("to"),
+    )
+    months = F.explode(F.sequence("month", "to", F.expr("interval 1 month"))).alias("month")
+    return totals.where("depositions > 0").select(months, "status", "depositions")
+
+
 # DuckDB SQL stating what the tracking queries return (used by the tests).
 RELEASED_IDS_SQL = """
 SELECT CAST(accession AS VARCHAR) AS entry_id FROM entrylog
@@ -294,3 +317,15 @@ SELECT d.depnum, e.accession, d.deposited, r.released,
        CAST(CAST(r.released AS DATE) - CAST(d.deposited AS DATE) AS INTEGER) AS days
 FROM d LEFT JOIN r ON r.depnum = d.depnum LEFT JOIN entrylog e ON e.depnum = d.depnum
 """
+
+DEPOSITION_BACKLOG_SQL = """
+WITH m AS (
+  SELECT unnest(generate_series(date_trunc('month', min(logdate)), date_trunc('month', max(logdate)), INTERVAL 1 MONTH)) AS month
+  FROM logtable
+), s AS (
+  SELECT m.month, l.newstatus AS status,
+         row_number() OVER (PARTITION BY m.month, l.depnum ORDER BY l.logdate DESC, l.newstatus DESC) AS place
+  FROM m JOIN logtable l ON l.logdate < m.month + INTERVAL 1 MONTH
+)
+SELECT CAST(month AS DATE) AS month, status, count(*) AS depositions FROM s WHERE place = 1 GROUP BY ALL
+"""

@@ -164,6 +164,11 @@ def deposition_turnaround(spark: SparkSession, root: str) -> DataFrame:
     return tracking.deposition_turnaround(a.entrylog, a.logtable)
 
 
+def deposition_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Depositions in each tracking status at the end of every month."""
+    return tracking.deposition_backlog(Archive(spark, root).logtable)
+
+
 def pdb_links(spark: SparkSession, root: str) -> DataFrame:
     """Released entries paired with their structure-database codes."""
     return tracking.pdb_links(Archive(spark, root).entrylog)

@@ -21,6 +21,7 @@ CASES = [
     (jobs.queue_report, tracking.QUEUE_REPORT_SQL),
     (jobs.pdb_links, tracking.PDB_LINKS_SQL),
     (jobs.deposition_turnaround, tracking.DEPOSITION_TURNAROUND_SQL),
+    (jobs.deposition_backlog, tracking.DEPOSITION_BACKLOG_SQL),
 ]
 
 
