@@ -1,12 +1,16 @@
-"""Near-duplicate documents by banded MinHash signatures.
-
-A signature of a document's shingles is cut into bands, called trees here; documents whose values
-in a band are all equal are a region. Regions of many documents are split by the next band's
-values too. Within a region documents are compared on their full
-shingle sets, in signature order, and only while they are in different groups: a region of
-copies is settled by a few comparisons each. Only the links that join groups are returned.
-
-Documents with equal sets are one node from the start, so exact copies never meet in a task.
+"""Near-duplicate documents by a MinHash forest.
+
+A document's signature is a sequence of steps, each a hash of a few minima over its shingles.
+Every tree of the forest sorts the documents by the signature from another step on. Documents
+with a common prefix, neighbours in that order, are a region and candidates for each other.
+Regions start at a common depth. One that holds more unlike documents than a block takes is
+deepened by a further step, in several orders at once so that no similar pair gets less
+likely to meet, until it fits.
+
+Within a region documents are compared on their full shingle sets, and only while they are in
+different groups: a region of copies is settled by a few comparisons each. Only the links that
+join groups are returned. Documents with equal sets are one node from the start, so exact
+copies never meet in a task.
 """
 
 from __future__ import annotations
@@ -22,8 +26,12 @@ from shiftlake.llm.arrays import binary_array, hash_spans, mix64, offsets_of, ru
 from shiftlake.operators.components import connected_components
 from shiftlake.operators.joins import materialize, sized
 
-# Two documents with a similarity of 0.8 share a region of some tree with a chance of 99.99 %.
-TREES, DEPTH = 32, 6
+# A tree's regions share two steps, six minima: two documents with a similarity of 0.8 meet in
+# some tree with a chance of 99.99 %.
+TREES, STEPS, STEP_MINIMA = 32, 64, 3
+# A region goes on in three orders for each step deeper: 0.8 ** 3 * 3 > 1, so pairs with a
+# similarity of 0.8 keep meeting (99.9 %). Beyond the last level regions are compared whole.
+ORDERS, LEVELS = 3, 12
 # The trees of each pass; a later one takes only regions that still hold several groups.
 PASSES = ((0, 2), (2, TREES))
 # Documents and shingles compared by one task at a time, about.
@@ -55,22 +63,22 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     return [np.unique(total[a : a + max(min(n, 1), n - words + 1)]) for a, n in zip(at.tolist(), counts.tolist())]
 
 
-def tree_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each set's region in every tree, at the usual depth and at twice that depth."""
+def signature_steps(sets: list[np.ndarray]) -> np.ndarray:
+    """The steps of each set's signature, one row for a set."""
     random = np.random.default_rng(11)
-    factors = random.integers(0, 2**31, TREES * DEPTH, np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = random.integers(0, 2**32, TREES * DEPTH, np.uint32)
+    factors = random.integers(0, 2**31, STEPS * STEP_MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = random.integers(0, 2**32, STEPS * STEP_MINIMA, np.uint32)
     starts = offsets_of(np.array([len(s) for s in sets]))[:-1]
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    near = np.zeros((TREES, len(sets)), np.uint64)
+    steps = np.zeros((STEPS, len(sets)), np.uint64)
     for k, (factor, shift) in enumerate(zip(factors, shifts)):
         least = np.minimum.reduceat(values * factor + shift, starts)
-        near[k // DEPTH] = mix64(near[k // DEPTH] + least + np.uint64(1))
-    return near.T.view(np.int64), mix64(near + np.roll(near, 1, axis=0) * np.uint64(3)).T.view(np.int64)
+        steps[k // STEP_MINIMA] = mix64(steps[k // STEP_MINIMA] + least + np.uint64(1))
+    return steps.T.view(np.int64)
 
 
 def _signed(df: DataFrame, words: int) -> DataFrame:
-    """Per (key, text) row the size of its set, 128 bits that stand for the set, and tree keys."""
+    """Per (key, text) row the size of its set, 128 bits that stand for the set, and its signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,20 +88,20 @@ def _signed(df: DataFrame, words: int) -> DataFrame:
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 marks = np.zeros((2, len(sets)), np.uint64)
-                near, deep = np.zeros((2, len(sets), TREES), np.int64)
+                steps = np.zeros((len(sets), STEPS), np.int64)
                 if len(full):
                     held = [sets[i] for i in full]
                     flat, at = np.concatenate(held), offsets_of(sizes[full])[:-1]
                     marks[0, full] = mix64(np.add.reduceat(mix64(flat), at))
                     marks[1, full] = mix64(np.add.reduceat(mix64(flat ^ np.uint64(0x5555555555555555)), at))
-                    near[full], deep[full] = tree_keys(held)
-                lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, TREES, np.int32)), pa.array(x.ravel())) for x in (near, deep)]
+                    steps[full] = signature_steps(held)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, steps.size + 1, STEPS, np.int32)), pa.array(steps.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes), *(pa.array(m.view(np.int64)) for m in marks), *lists],
-                    ["key", "n_shingles", "mark_a", "mark_b", "near", "deep"],
+                    [part.column(0), pa.array(sizes), *(pa.array(m.view(np.int64)) for m in marks), lists],
+                    ["key", "n_shingles", "mark_a", "mark_b", "steps"],
                 )
 
-    return df.mapInArrow(run, "key long, n_shingles long, mark_a long, mark_b long, near array<long>, deep array<long>")
+    return df.mapInArrow(run, "key long, n_shingles long, mark_a long, mark_b long, steps array<long>")
 
 
 def _stored_sets(df: DataFrame, words: int) -> DataFrame:
@@ -138,7 +146,7 @@ def joining_links(groups: np.ndarray, flat: np.ndarray, offsets: np.ndarray, per
 
 
 def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) found within each block of (block, deep, key, component) rows."""
+    """Links (a, b) found within each block of (block, key, component) rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches):
@@ -151,8 +159,8 @@ def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
 
-    dealt = blocks.join(sets, "key").select("block", "deep", "key", "component", "shingles")
-    return materialize(dealt.repartition("block").sortWithinPartitions("block", "deep").mapInArrow(run, "a long, b long"))
+    dealt = blocks.join(sets, "key").select("block", "key", "component", "shingles")
+    return materialize(dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long"))
 
 
 def text_bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,13 +173,13 @@ def _parts(rows: str, shingles: str):
     return F.ceil(F.greatest(F.col(rows) / BLOCK_ROWS, F.col(shingles) / BLOCK_SHINGLES))
 
 
-def _unsettled(rows: DataFrame, by: list[str]) -> DataFrame:
+def _unsettled(rows: DataFrame) -> DataFrame:
     """Rows of regions that hold several groups, with the number of blocks that each region needs."""
-    regions = rows.groupBy(*by).agg(
+    regions = rows.groupBy("tree", "region").agg(
         F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    several = materialize(regions.where("low < high").select(*by, _parts("rows", "shingles").alias("parts")))
-    return rows.join(several, by)
+    several = materialize(regions.where("low < high").select("tree", "region", _parts("rows", "shingles").alias("parts")))
+    return rows.join(several, ["tree", "region"])
 
 
 def _grouped(rows: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -182,36 +190,59 @@ def _grouped(rows: DataFrame, links: DataFrame | None) -> DataFrame:
     return rows.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """Deal unsettled regions into blocks; a large region is split at twice its depth."""
-    found = materialize(_unsettled(rows, ["tree", "near"]))
-    small = found.where("parts = 1").withColumn("block", F.xxhash64("tree", "near"))
-    large = _unsettled(found.where("parts > 1").drop("parts"), ["tree", "near", "deep"])
-    turn = F.pmod(F.xxhash64("key", "tree"), F.col("parts"))
-    return small.unionByName(large.withColumn("block", F.xxhash64("tree", "near", "deep", turn)))
+def _turn(parts: str):
+    return F.pmod(F.xxhash64("key", "tree"), F.col(parts))
 
 
-def _remaining(rows: DataFrame) -> DataFrame:
-    """Blocks that pair what large regions still hold outside their main group with all their rows.
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Deal unsettled regions into blocks, which merges the many near copies of one text."""
+    return _unsettled(rows).withColumn("block", F.xxhash64("tree", "region", _turn("parts")))
 
-    Both are dealt into parts, and every part of the one meets every part of the other, so
-    that no link is lost to the splitting of a large region.
-    """
-    found = materialize(_unsettled(rows, ["tree", "near"]).where("parts > 1"))
-    groups = found.groupBy("tree", "near", "component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
-    main = groups.groupBy("tree", "near").agg(
+
+def _outsiders(rows: DataFrame) -> DataFrame:
+    """Unsettled rows with their region's largest group, ``main``, and the blocks that all others fill."""
+    found = materialize(_unsettled(rows))
+    groups = found.groupBy("tree", "region", "component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
+    main = groups.groupBy("tree", "region").agg(
         F.max(F.struct("rows", "shingles", "component")).alias("main"), F.sum("rows").alias("rows"), F.sum("shingles").alias("shingles")
     )
     rest = main.select(
-        "tree", "near", F.col("main.component").alias("main"),
+        "tree", "region", F.col("main.component").alias("main"),
         (F.col("rows") - F.col("main.rows")).alias("rows"), (F.col("shingles") - F.col("main.shingles")).alias("shingles"),
     )
-    found = found.join(materialize(rest.select("tree", "near", "main", _parts("rows", "shingles").alias("rest_parts"))), ["tree", "near"])
-    own = F.pmod(F.xxhash64("key", "tree"), F.col("parts"))
-    turn = F.pmod(F.xxhash64("key", "tree"), F.col("rest_parts"))
-    all_rows = found.withColumn("i", own).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("rest_parts") - 1)))
-    others = found.where("component <> main").withColumn("j", turn).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return all_rows.unionByName(others).withColumn("block", F.xxhash64("tree", "near", "i", "j"))
+    return materialize(found.join(rest.select("tree", "region", "main", _parts("rows", "shingles").alias("rest_parts")), ["tree", "region"]))
+
+
+def _paired(found: DataFrame) -> DataFrame:
+    """Blocks in which all rows of a region meet those outside its main group.
+
+    Both are dealt into parts, and every part of the one meets every part of the other. Where
+    the outsiders fill one part, the copies of rows are at most as many as the rows.
+    """
+
+    def each(parts: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    dealt = found.withColumn("own", _turn("parts"))
+    all_rows = dealt.withColumn("i", F.col("own")).withColumn("j", each("rest_parts"))
+    others = dealt.where("component <> main").withColumn("j", _turn("rest_parts")).withColumn("i", each("parts")).where("i <> own")
+    return all_rows.unionByName(others).select("key", "component", F.xxhash64("tree", "region", "i", "j").alias("block"))
+
+
+def _deepened(rows: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Blocks of all unsettled regions, each at the depth where its outsiders fit a block."""
+    blocks = None
+    for level in range(LEVELS + 1):
+        found = _outsiders(rows)
+        large = found.where("rest_parts > 1")
+        last = level == LEVELS or large.isEmpty()
+        ready = _paired(found if last else found.where("rest_parts = 1"))
+        blocks = ready if blocks is None else blocks.unionByName(ready)
+        if last:
+            return blocks
+        first = 2 * F.col("tree") + 2 + ORDERS * level
+        deeper = [F.xxhash64("region", F.lit(order), F.col("steps")[F.pmod(first + order, F.lit(STEPS))]) for order in range(ORDERS)]
+        rows = large.join(signatures, "key").select("key", "n_shingles", "component", "tree", F.explode(F.array(*deeper)).alias("region"))
 
 
 def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -228,17 +259,17 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str
     same = signed.where("n_shingles > 0").groupBy("mark_a", "mark_b")
     one = materialize(same.agg(F.min("key").alias("first")))
     set_of = ["key", "mark_a", "mark_b"]
-    nodes = signed.join(one.withColumnRenamed("first", "key"), set_of).dropDuplicates(set_of)
-    spread = nodes.select("key", "n_shingles", F.posexplode(F.arrays_zip("near", "deep")).alias("tree", "at"))
-    spread = spread.select("key", "n_shingles", "tree", "at.near", "at.deep")
-    shared = materialize(spread.groupBy("tree", "near").count().where("count > 1").drop("count"))
-    rows = materialize(spread.join(shared, ["tree", "near"]))
+    nodes = materialize(signed.join(one.withColumnRenamed("first", "key"), set_of).dropDuplicates(set_of).select("key", "n_shingles", "steps"))
+    regions = F.array(*[F.xxhash64(F.col("steps")[2 * tree], F.col("steps")[2 * tree + 1]) for tree in range(TREES)])
+    spread = nodes.select("key", "n_shingles", F.posexplode(regions).alias("tree", "region"))
+    shared = materialize(spread.groupBy("tree", "region").count().where("count > 1").drop("count"))
+    rows = materialize(spread.join(shared, ["tree", "region"]))
     sets = _stored_sets(texts.join(sized(rows.select("key").distinct()).side(), "key"), words)
     links = None
     for low, high in PASSES:
         found = _links(_blocks(_grouped(rows.where(F.col("tree").between(low, high - 1)), links)), sets, percent)
         links = found if links is None else links.unionAll(found)
-    links = links.unionAll(_links(_remaining(_grouped(rows, links)), sets, percent))
+    links = links.unionAll(_links(_deepened(_grouped(rows, links), nodes.select("key", "steps")), sets, percent))
     found = connected_components(links).select(F.col("node").alias("first"), "component")
     first = materialize(one.join(found, "first", "left").select("mark_a", "mark_b", F.coalesce("component", "first").alias("component_id")))
     placed = signed.select("key", "n_shingles", "mark_a", "mark_b").join(first, ["mark_a", "mark_b"], "left")
