@@ -58,6 +58,21 @@ def test_a_language_with_few_toxic_rows_has_its_own_threshold(spark, monkeypatch
     assert 0 < spanish < 1 < english < 2
 
 
+def test_codes_prove_some_links_and_leave_the_close_ones_open():
+    random = np.random.default_rng(3)
+    base = random.normal(size=(30, 24))
+    whole = vectors.unit(np.repeat(base, 6, axis=0) + random.normal(size=(180, 24)) * 0.33)
+    tile = vectors.Tile(np.arange(180), np.ones(180, np.int64), *vectors.quantise(whole))
+    proven, _, unsure = vectors.tile_links(tile, tile, True, 0.9)
+    decided, _, _ = vectors.tile_links(tile, tile, True, 0.9, (whole, whole))
+    assert proven.any() and unsure.any() and not unsure.all()
+    assert (proven + decided == (whole @ whole.T >= 0.9).sum(axis=1) - 1).all()
+    # The open vectors alone, in another order, give the same answers.
+    some = np.flatnonzero(unsure)[::-1]
+    part = vectors.Tile(*(column[some] for column in tile))
+    assert (vectors.tile_links(part, part, True, 0.9, (whole[some], whole[some]))[0] == decided[some]).all()
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE_ROWS", 64)
     random = np.random.default_rng(2)
