@@ -58,6 +58,17 @@ def test_a_language_with_few_toxic_rows_has_its_own_threshold(spark, monkeypatch
     assert 0 < spanish < 1 < english < 2
 
 
+def test_training_texts_are_read_by_the_partition(spark, monkeypatch):
+    table = spark.range(400).selectExpr("id as doc_id", "concat('made up text ', id % 7) as text", "int(id % 2) as toxic")
+    collected, trained = [], []
+    whole = type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda df: collected.append(df.columns) or whole(df))
+    monkeypatch.setattr(toxicity, "train", lambda words, *_: trained.extend(words) or toxicity.new_network() | {"thresholds": np.zeros(5, np.float32)})
+    toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert len(trained) > 200 and all(len(w) == 4 + max(toxicity.WIDTHS) for w in trained)
+    assert collected and not any("words" in columns for columns in collected)
+
+
 def test_codes_prove_some_links_and_leave_the_close_ones_open():
     random = np.random.default_rng(3)
     base = random.normal(size=(30, 24))
