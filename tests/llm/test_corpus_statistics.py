@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from shiftlake.llm import divergence, infill, leakage
@@ -124,6 +125,16 @@ def test_divergence_equals_brute_force(docs, rows):
     assert got == Counter(diverging(rows)) and len(got) > 60
 
 
+def test_words_reach_spark_as_one_row_per_term_and_source_of_a_slice():
+    # Texts made up for the test.
+    texts = ["Ab ab,AB " * 500 + "é", "ab", None, "x1ab", "ab" * 3]
+    part = pa.RecordBatch.from_pydict({"lang": ["en"] * 5, "source": ["s", "t", "t", "s", "s"], "rows": [2, 1, 1, 3, 1], "text": texts})
+    found = divergence._slice_counts(part).to_pylist()
+    assert sorted(tuple(r.values()) for r in found) == [
+        ("en", "s", "ab", 3003, 5), ("en", "s", "ababab", 1, 1), ("en", "s", "x", 3, 3), ("en", "s", "é", 2, 2), ("en", "t", "ab", 1, 1),
+    ]
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert infill.infill_report(none).isEmpty() and divergence.source_divergence(none).isEmpty()
