snapshot_restore: check and count each file in one pass

Symptom: Restoring a snapshot parsed every CSV file three times and then read the written tables once more.
Evidence: With 10 million shift rows, snapshot_restore read 60.9 million rows: values were checked in one scan and rows counted in a second one, and the written table was scanned again for a count that was already known.
Fix: The pass that checks the values also counts the rows, and that count goes into the manifest of the restored version. All files are still checked before anything is written.
Effect: at 1 GB of input CPU 1110 -> 975 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.54 -> 9.27 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5273 -> 4851 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 83.58 -> 57.18 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1033 -> 921 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 9.33 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -70,7 +70,7 @@ class Bound:
 
     df: DataFrame
     # One row: "bad", the values that do not cast and the records with a wrong number of
-    # fields, and "filled", the values of the first column.
+    # fields, "filled", the values of the first column, and "rows", all records.
     bad_values: DataFrame
 
 
@@ -95,7 +95,11 @@ def bind_by_header(text: DataFrame, schema: T.StructType) -> Bound:
     return Bound(
         text.select(*typed),
         # Counting a real column too: Spark refuses to read malformed records on their own.
-        text.agg(F.coalesce(F.sum(bad_count), F.lit(0)).cast("bigint").alias("bad"), F.count(F.col(f"`{text.columns[0]}`")).alias("filled")),
+        text.agg(
+            F.coalesce(F.sum(bad_count), F.lit(0)).cast("bigint").alias("bad"),
+            F.count(F.col(f"`{text.columns[0]}`")).alias("filled"),
+            F.count(F.lit(1)).alias("rows"),
+        ),
     )
 
 

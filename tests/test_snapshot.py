@@ -63,6 +63,36 @@ def test_restore_validates_before_writing(spark):
     assert os.listdir(store) == []
 
 
+def test_restore_parses_each_file_twice(spark, monkeypatch):
+    """Once to check and count its rows, once to write them; repeated rows and nulls stay."""
+    df = spark.createDataFrame([*AWKWARD, *AWKWARD], SCHEMA)
+    folder, _ = snapshot.snapshot_export(spark, {"software": df}, _fresh())
+    parsed, read = spark.sparkContext.accumulator(0), snapshot.read_text_csv
+
+    def counted(batches):
+        for rows in batches:
+            parsed.add(len(rows))
+            yield rows
+
+    monkeypatch.setattr(snapshot, "read_text_csv", lambda *args: (text := read(*args)).mapInPandas(counted, text.schema))
+    store = _fresh()
+    assert [tuple(r) for r in snapshot.snapshot_restore(spark, folder, store).collect()] == [("software", 12)]
+    assert parsed.value == 2 * 12
+    assert rows_of(TableStore(spark, store).read("macromolecules.software").collect()) == rows_of(df.collect())
+    assert snapshot.read_manifest(spark, TableStore(spark, store).latest())["tables"] == [{"table": "macromolecules.software", "rows": 12}]
+
+
+def test_restore_refuses_a_file_that_lacks_rows(spark):
+    whole, _ = snapshot.snapshot_export(spark, {"software": spark.createDataFrame(AWKWARD, SCHEMA)}, _fresh())
+    short, _ = snapshot.snapshot_export(spark, {"software": spark.createDataFrame(AWKWARD[:4], SCHEMA)}, _fresh())
+    mixed, store = _fresh(), _fresh()
+    os.symlink(os.path.join(whole, "_manifest.json"), os.path.join(mixed, "_manifest.json"))
+    os.symlink(os.path.join(short, "macromolecules.software.csv"), os.path.join(mixed, "macromolecules.software.csv"))
+    with pytest.raises(ValueError, match="4 rows read, manifest lists 6"):
+        snapshot.snapshot_restore(spark, mixed, store)
+    assert os.listdir(store) == []
+
+
 def test_empty_table_writes_no_file(spark):
     out = os.path.join(_fresh(), "t.csv")
     assert snapshot.csv_export(spark.createDataFrame([], SCHEMA), out) == 0
