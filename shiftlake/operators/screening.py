stats_export: merge and screen the three families together

Symptom: Exporting the seven statistics products went over the table of partial statistics 13 times, four times for each family and once for the other residues, and built the list of ligand and paramagnetic entries three times.
Evidence: With 10 million shift rows, stats_export read 55.4 million rows. Only 20.1 million of them were the two passes over the shift table; the rest was the same 2.7 million partial statistics again and again.
Fix: Partial statistics are merged once per residue and atom over all entries, and once over the entries that pass their family's screens. All products come from these two small tables, and one screening pass serves all families.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 796 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 3.37 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4359 -> 4168 s, shuffle 11.39 -> 20.33 GB, spill 0.00 -> 0.00 GB, read 52.13 -> 20.72 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1020 -> 1009 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 3.54 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -135,9 +135,14 @@ def for_every_family(ids: DataFrame, families=tuple(FAMILIES)) -> DataFrame:
     return ids.select(F.explode(names).alias("family"), "entry_id")
 
 
-def drop_entries(rows: DataFrame, excluded: Sized) -> DataFrame:
-    """Remove all rows of the listed entries; a row without an entry id stays."""
-    return rows.join(excluded.side(), "entry_id", "left_anti")
+def drop_entries(rows: DataFrame, excluded: Sized, by_family: bool = False) -> DataFrame:
+    """Remove all rows of the listed entries; a row without an entry id stays.
+
+    With ``by_family`` the list is (family, entry_id) and applies to the rows of that family only.
+    """
+    if by_family:
+        rows = rows.withColumn("family", family_of(F.col("comp_id")))
+    return rows.join(excluded.side(), ["family", "entry_id"] if by_family else "entry_id", "left_anti")
 
 
 def checked_ids(ids: DataFrame) -> Sized:

@@ -174,7 +174,7 @@ PARTIAL_KEY = ("entry_id", "comp_id", "atom_id", "atom_type")
 
 
 def partial_stats(rows: DataFrame) -> DataFrame:
-    """Per (entry, residue, atom, element): value count, min, max, exact sum, mean and squared deviations.
+    """Per (entry, residue, atom, element): value count, min, max, exact sum, and the sums of values and squares.
 
     Merging these rows gives the group statistics without reading the shift
     rows again, and an entry's min and max tell whether any of its values
@@ -183,33 +183,38 @@ def partial_stats(rows: DataFrame) -> DataFrame:
     so a dominant entry never lands whole in one task.
     """
     x = F.col("val").cast("double")
+    n, mean = F.count("val"), F.avg(x)
     return rows.groupBy(*PARTIAL_KEY).agg(
         F.count("val").alias("n"),
         F.min("val").alias("min"),
         F.max("val").alias("max"),
         F.sum("val").alias("sum"),
-        F.avg(x).alias("mean"),
-        (F.var_pop(x) * F.count("val")).alias("m2"),
+        (mean * n).alias("x"),
+        (F.var_pop(x) * n + n * mean * mean).alias("xx"),
+    )
+
+
+def merged_partials(partials: DataFrame, rules=()) -> DataFrame:
+    """``partial_stats`` rows merged per (comp_id, atom_id); the result can be merged further in the same way."""
+    return relabel_pseudo_atoms(partials, rules).groupBy(*GROUP).agg(
+        F.sum("n").alias("n"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.sum("sum").cast("decimal(28,6)").alias("sum"),
+        F.sum("x").alias("x"),
+        F.sum("xx").alias("xx"),
     )
 
 
 def merged_stats(partials: DataFrame, rules=(), value_type: str = VALUE_TYPE) -> DataFrame:
-    """Group statistics (as ``group_stats``) merged from ``partial_stats`` rows in one aggregation.
+    """Group statistics (as ``group_stats``) merged from ``partial_stats`` or ``merged_partials`` rows.
 
     The mean is the exact decimal sum over the count, rounded as ``avg``
     rounds; the deviation pools the partial squared deviations and those of
     the partial means.
     """
-    around = F.col("m2") + F.col("n") * F.col("mean") * F.col("mean")
-    agg = relabel_pseudo_atoms(partials, rules).groupBy(*GROUP).agg(
-        F.sum("n").alias("n"),
-        F.min("min").alias("min"),
-        F.max("max").alias("max"),
-        F.sum("sum").cast("decimal(28,6)").alias("_sum"),
-        F.sum(F.col("mean") * F.col("n")).alias("_x"),
-        F.sum(around).alias("_xx"),
-    )
-    mean = F.when(F.col("n") > 0, (F.col("_sum") / F.col("n").cast("decimal(20,0)")).cast("decimal(22,10)"))
-    spread = F.greatest(F.col("_xx") - F.col("_x") * F.col("_x") / F.col("n"), F.lit(0.0))
+    agg = merged_partials(partials, rules)
+    mean = F.when(F.col("n") > 0, (F.col("sum") / F.col("n").cast("decimal(20,0)")).cast("decimal(22,10)"))
+    spread = F.greatest(F.col("xx") - F.col("x") * F.col("x") / F.col("n"), F.lit(0.0))
     sd = F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n") - 1)))
     return _published(agg.withColumn("mean", mean).withColumn("sd", sd), rules, value_type)

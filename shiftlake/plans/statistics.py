@@ -35,6 +35,7 @@ from shiftlake.operators.screening import (
 from shiftlake.operators.stats import (
     checked_stats,
     group_stats,
+    merged_partials,
     merged_stats,
     outlier_counts,
     outlier_hits,
@@ -51,6 +52,9 @@ from shiftlake.sources.folders import write_single_file
 # Families whose published tables collapse pseudo-atoms.
 COLLAPSED = {"rna": False, "dna": True, "aa": True}
 
+# Names the three families together, where partial statistics are asked for.
+STANDARD = "standard"
+
 # The web table each published statistics product is served from.
 WEB_TABLES = (
     ("stats_rna_full", "web.cs_stat_rna_full"),
@@ -89,17 +93,40 @@ class ShiftStatistics:
         return pseudo_atoms_for(FAMILIES[family]) if COLLAPSED[family] else ()
 
     def partials(self, family: str | None = None) -> DataFrame:
-        """Partial statistics of one family, or of all residues; the shift table is read once for them.
+        """Partial statistics of one family, of the three (``STANDARD``) or of all residues.
 
-        Once those of all residues exist, every family's are taken from them.
+        The shift table is read once for them. Once those of all residues or of the three families
+        exist, every family's are taken from them.
         """
-        if None in self._partials and family:
-            return self._partials[None].where(F.col("comp_id").isin(list(FAMILIES[family])))
         if family not in self._partials:
-            rows = self.rows(family) if family else shift_rows(self.shifts).where(F.col("comp_id").isNotNull())
+            residues = STANDARD_RESIDUES if family == STANDARD else FAMILIES.get(family)
+            for wider in (None, STANDARD):
+                if family and wider in self._partials:
+                    return self._partials[wider].where(F.col("comp_id").isin(list(residues)))
+            rows = shift_rows(self.shifts, residues) if family else shift_rows(self.shifts).where(F.col("comp_id").isNotNull())
             self._partials[family] = materialize(partial_stats(rows))
         return self._partials[family]
 
+    @cached_property
+    def groups(self) -> DataFrame:
+        """Partial statistics of all residues, merged over the entries: one row per group, written once."""
+        return materialize(merged_partials(self.partials()))
+
+    @cached_property
+    def kept_groups(self) -> DataFrame:
+        """Those of the three families, merged over the entries that pass the screens of the family."""
+        excluded = checked_ids(self.exclusions_by_family())
+        return materialize(merged_partials(drop_entries(self.partials(STANDARD), excluded, by_family=True)))
+
+    def kept(self, family: str) -> DataFrame:
+        """Partial statistics of one family's entries that pass every screen.
+
+        Where the families share one pass over the shift table, they are also screened together.
+        """
+        if None in self._partials or STANDARD in self._partials:
+            return self.kept_groups.where(F.col("comp_id").isin(list(FAMILIES[family])))
+        return drop_entries(self.partials(family), self.excluded(family))
+
     # -- screens ----------------------------------------------------------
     @cached_property
     def global_excluded(self) -> DataFrame:
@@ -109,9 +136,7 @@ class ShiftStatistics:
 
     def screened(self, family: str | None = None, rules=()) -> DataFrame:
         """Entries of one family, or (family, entry_id) of all, beyond 8σ of the unfiltered groups or outside ``rules``."""
-        partials = self.partials(family)
-        if family is None:
-            partials = partials.where(F.col("comp_id").isin(list(STANDARD_RESIDUES)))
+        partials = self.partials(family or STANDARD)
         stats = sized(merged_stats(partials))
         return screen_entries(partials, stats, rules=rules, by_family=family is None, lowest="min", highest="max")
 
@@ -244,12 +269,12 @@ class ShiftStatistics:
         """Statistics of all entries, pseudo-atoms collapsed where published so."""
         rules = self.rules(family)
         if None in self._partials:
-            return sized(merged_stats(self.partials(family), rules))
+            return sized(merged_stats(self.groups.where(F.col("comp_id").isin(list(FAMILIES[family]))), rules))
         return checked_stats(relabel_pseudo_atoms(self.rows(family), rules), rules)
 
     def filtered_stats(self, family: str) -> Sized:
         """Statistics of the entries that pass every screen."""
-        return sized(merged_stats(drop_entries(self.partials(family), self.excluded(family)), self.rules(family)))
+        return sized(merged_stats(self.kept(family), self.rules(family)))
 
     def full(self, family: str) -> DataFrame:
         """All entries, with outliers."""
@@ -261,12 +286,12 @@ class ShiftStatistics:
 
     def validator(self, family: str) -> DataFrame:
         """Screened entries, no collapsing, no outlier counts."""
-        return merged_stats(drop_entries(self.partials(family), self.excluded(family)))
+        return merged_stats(self.kept(family))
 
     def nonstandard(self) -> DataFrame:
         """Residues outside the standard families, unscreened."""
         if None in self._partials:
-            return merged_stats(self.partials().where(~F.col("comp_id").isin(list(STANDARD_RESIDUES))))
+            return merged_stats(self.groups.where(~F.col("comp_id").isin(list(STANDARD_RESIDUES))))
         return group_stats(shift_rows(self.shifts, others=True))
 
     def published(self) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ import pytest
 from shiftlake.functions.constants import AMINO_ACIDS, DNA_RESIDUES, pseudo_atoms_for
 from shiftlake.plans import jobs
 from shiftlake.plans import statistics_sql as sql
-from tests.conftest import assert_same
+from tests.conftest import assert_same, rows_of
 
 CASES = [
     (jobs.stats_rna_full, sql.STATS_RNA_FULL_SQL),
@@ -97,6 +97,24 @@ def test_entry_contributions_add_up_to_the_products(spark, tmp_path):
     assert sum(r.outliers for r in rows if (r.comp_id, r.atom_id) == ("VAL", "MG")) == 6
 
 
+def test_all_products_share_the_passes_over_the_partial_statistics(spark, tmp_path):
+    """Four passes: groups of all entries, bounds of the screens, the screens, groups of the kept entries."""
+    st = jobs.shift_statistics(spark, _small_archive(tmp_path, spark))
+    partials, read = st.partials(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    st._partials[None] = partials.mapInArrow(counted, partials.schema)
+    published = {name: rows_of(df.collect()) for name, df in st.published().items()}
+    assert read.value == 4 * partials.count()
+    # Each product alone, screened by itself, is the same.
+    for name in published:
+        assert published[name] == rows_of(getattr(jobs, name)(spark, str(tmp_path)).collect()), name
+
+
 def test_screening_impact_matches_sql(spark, sf001):
     assert_same(jobs.screening_impact(spark, sf001), sf001, sql.SCREENING_IMPACT_SQL)
 
