@@ -259,3 +259,6 @@ def test_statistics_read_the_shift_table_twice(spark, sf0001, monkeypatch):
     assert len(jobs.shift_statistics(spark, sf0001).published()) == 7 and len(calls) == 2
     calls.clear()
     assert jobs.shift_statistics(spark, sf0001).filtered("aa").count() and len(calls) == 2
+    calls.clear()
+    # The families' screened statistics, and the outliers among the RNA values.
+    assert loads.deposition_shift_check(spark, sf0001).columns and len(calls) == 2
